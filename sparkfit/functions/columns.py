@@ -69,7 +69,8 @@ def percent_label(numerator: str | Column, denominator: str | Column, digits: in
 def format_percent(value: str | Column, digits: int = 2) -> Column:
     """Write a number with exactly ``digits`` decimals (half up) followed by '%'."""
     v = _col(value).cast(f"decimal(38,{min(digits + 8, 30)})")
-    return F.concat(F.format_string(f"%.{digits}f", F.round(v, digits)), F.lit("%"))
+    fixed = F.round(v, digits).cast(f"decimal(38,{digits})").cast("string")
+    return F.concat(fixed, F.lit("%"))
 
 
 def one_hot(code: str | Column, k: int) -> Column:
