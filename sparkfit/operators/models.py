@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.functions import require_columns
+from sparkfit.session import ship_package
 
 
 def _features_array(cols: Sequence[str | Column]) -> Column:
@@ -117,6 +118,7 @@ def logistic_regression_fit(
     Only those sums reach the driver, which solves the (d+1)-sized Newton system.  The
     objective is strictly convex, so the optimum is unique; features are used unscaled.
     """
+    ship_package(df.sparkSession)
     data = df.select(features.cast("array<double>").alias("x"), F.col(label).cast("double").alias("y"))
     data = data.persist()
     try:
