@@ -41,7 +41,7 @@ def nan_to_null(c: str | Column) -> Column:
 def log1p_or_null(c: str | Column) -> Column:
     """ln(1 + x); NULL where x is NULL, NaN or at most -1 (outside the domain)."""
     c = _col(c)
-    return F.when(c > -1.0, F.log1p(c))
+    return F.when((c > -1.0) & ~F.isnan(c), F.log1p(c))
 
 
 def recode(c: str | Column, mapping: Mapping[str, str]) -> Column:
