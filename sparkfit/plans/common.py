@@ -1,4 +1,4 @@
-"""SQL shared by several jobs' reference statements."""
+"""SQL text shared by the statements that state several jobs' results."""
 
 from __future__ import annotations
 

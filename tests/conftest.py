@@ -35,3 +35,11 @@ def smallest(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def scratch():
+    """A fresh folder for one test's files."""
+    import pathlib
+
+    return pathlib.Path(tempfile.mkdtemp(prefix="run-"))

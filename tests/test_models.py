@@ -1,4 +1,4 @@
-"""Models and metrics against NumPy and brute-force references on inputs built here."""
+"""Models and metrics against NumPy and brute-force computations on inputs built here."""
 
 import math
 import random

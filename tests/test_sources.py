@@ -157,7 +157,7 @@ def test_resizes():
     assert np.allclose(warp(img.astype(float), ident), img[:, ::-1])
 
 
-def test_conversion_settles_collisions_and_skips_unreadable(spark, tmp_path):
+def test_conversion_settles_collisions_and_skips_unreadable(spark, scratch):
     rng = np.random.default_rng(3)
     a = rng.integers(0, 256, (5, 6, 3)).astype(np.uint8)
     b = rng.integers(0, 256, (4, 4, 3)).astype(np.uint8)
@@ -169,15 +169,15 @@ def test_conversion_settles_collisions_and_skips_unreadable(spark, tmp_path):
         ("Test/a+b/empty.png", b""),
     ]
     files = spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary")
-    man = {r["src"]: r for r in convert_to_png(files, str(tmp_path), partitions=3).collect()}
+    man = {r["src"]: r for r in convert_to_png(files, str(scratch), partitions=3).collect()}
     assert man["Train/cat one/x.jpg"]["status"] == "written"
     assert man["Train/cat one/x.jpg"]["dst"] == "Train_png/cat one/x.png"
     assert man["Train/cat one/x.png"]["status"] == "collision" and man["Train/cat one/x.png"]["dst"] is None
     assert man["Train/cat one/y.JPG"]["status"] == "unreadable"
     assert man["Test/a+b/empty.png"]["status"] == "unreadable"
-    written = sorted(os.path.relpath(os.path.join(d, f), tmp_path) for d, _, fs in os.walk(tmp_path) for f in fs)
+    written = sorted(os.path.relpath(os.path.join(d, f), scratch) for d, _, fs in os.walk(scratch) for f in fs)
     assert written == ["Test_png/a+b/z.png", "Train_png/cat one/x.png"]
-    assert np.array_equal(decode_png(open(tmp_path / "Train_png/cat one/x.png", "rb").read()), a[:, :, ::-1])
+    assert np.array_equal(decode_png(open(scratch / "Train_png/cat one/x.png", "rb").read()), a[:, :, ::-1])
     col = stem_collisions(files).collect()
     assert [(r["stem"], r["n_files"], r["kept_path"]) for r in col] == [("x", 2, "Train/cat one/x.jpg")]
     idx = {r["path"]: r for r in folder_index(files).collect()}
