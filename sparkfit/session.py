@@ -79,3 +79,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("sparkfit", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+# Images per Arrow batch in jobs that move pixels or file bytes to Python workers.
+IMAGE_BATCH_ROWS = 512
+
+
+def limit_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
+    """Cap the rows per Arrow batch sent to Python workers.
+
+    The default (10,000 rows) suits narrow rows; one row per image file or per decoded
+    image would make a batch hundreds of megabytes.  The cap is only ever lowered.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key, "10000")) > rows:
+        spark.conf.set(key, str(rows))
