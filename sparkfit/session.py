@@ -9,29 +9,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep progress write there, because every executor and
     the driver can reach it.  On a cluster the setting must be present.  Only a
     single-machine session (master ``local``) without it gets a fresh folder of its
-    own, since there every task shares the one file system.
+    own, chosen once per application, since there every task shares one file system.
     """
     sc = spark.sparkContext
-    path = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or sc.getConf().get("spark.checkpoint.dir", None)
-        or sc.getCheckpointDir()
-    )
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        return path.rstrip("/")
+    app = sc.applicationId
+    if app not in _LOCAL_DIRS:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
             )
-        path = tempfile.mkdtemp(prefix="run-")
-        sc.setCheckpointDir(path + "/rdd-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", path)
-    return path.rstrip("/")
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="run-")
+    return _LOCAL_DIRS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
