@@ -66,6 +66,44 @@ def exact_median(df: DataFrame, col: str, accuracy: int = 10_000, max_collect: i
     raise RuntimeError(f"median of {col} did not converge")
 
 
+def exact_medians(df: DataFrame, cols: Sequence[str], max_collect: int = 100_000) -> dict[str, float | None]:
+    """Exact medians of several columns with shared passes over ``df``.
+
+    One aggregation counts each column's usable values and estimates its distinct
+    values; one more counts each (column, value) pair for every column with at most
+    ``max_collect // 2`` distinct values, and reads those counts.  A column with more
+    distinct values falls back to :func:`exact_median`'s bracketing.
+    """
+    cols = list(cols)
+    if not cols:
+        return {}
+    usable = [nan_to_null(c) for c in cols]
+    stats = df.agg(
+        *[F.count(u).alias(f"n{i}") for i, u in enumerate(usable)],
+        *[F.approx_count_distinct(u, 0.05).alias(f"d{i}") for i, u in enumerate(usable)],
+    ).first()
+    out: dict[str, float | None] = {}
+    small = []
+    for i, c in enumerate(cols):
+        if stats[f"n{i}"] == 0:
+            out[c] = None
+        elif stats[f"d{i}"] <= max_collect // 2:
+            small.append(i)
+        else:
+            out[c] = exact_median(df, c, max_collect=max_collect)
+    if small:
+        pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), usable[i].cast("double").alias("v")) for i in small]))
+        counts = (
+            df.select(pairs.alias("p")).select("p.*").where(F.col("v").isNotNull())
+            .groupBy("i", "v").count().collect()
+        )
+        for i in small:
+            n = stats[f"n{i}"]
+            mine = sorted((r for r in counts if r["i"] == i), key=lambda r: r["v"])
+            out[cols[i]] = _pick_ranks(mine, (n - 1) // 2, n // 2)
+    return out
+
+
 def _pick_ranks(value_counts, r1: int, r2: int) -> float:
     seen, v1, v2 = 0, None, None
     for row in value_counts:
@@ -96,7 +134,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None =
     fill value from test rows.  A column with no usable value keeps its gaps.
     """
     src = fit_on if fit_on is not None else df
-    fills = {c: (exact_median(src, c) if exact else approx_median(src, c)) for c in cols}
+    fills = exact_medians(src, cols) if exact else {c: approx_median(src, c) for c in cols}
     return apply_fills(df, fills)
 
 

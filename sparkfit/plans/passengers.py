@@ -20,7 +20,7 @@ from sparkfit.operators.prepare import (
     approx_median,
     build_dictionary,
     drop_missing,
-    exact_median,
+    exact_medians,
     filter_equals,
     latest_by_key,
     mode_value,
@@ -272,7 +272,7 @@ SELECT * EXCLUDE (rn) FROM (
 def impute_median_age_fare(spark: SparkSession, root: str) -> DataFrame:
     """Age and fare with NULL and NaN replaced by each column's exact median."""
     df = passengers(spark, root)
-    fills = {"age": exact_median(df, "age"), "fare": exact_median(df, "fare")}
+    fills = exact_medians(df, ["age", "fare"])
     return apply_fills(df.select("passenger_id", "recorded_at", "age", "fare"), fills)
 
 
@@ -363,11 +363,7 @@ def clean_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     built from the filled values).  Values absent from the dictionary get NULL.
     """
     src = fit_on if fit_on is not None else df
-    fills = {
-        "age": exact_median(src, "age"),
-        "fare": exact_median(src, "fare"),
-        "embarked": mode_value(src, "embarked"),
-    }
+    fills = {**exact_medians(src, ["age", "fare"]), "embarked": mode_value(src, "embarked")}
     filled = apply_fills(df, fills)
     src_filled = apply_fills(src, {"embarked": fills["embarked"]})
     dictionary = build_dictionary(src_filled, ["sex", "embarked"])

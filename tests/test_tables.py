@@ -17,6 +17,7 @@ from sparkfit.operators.prepare import (
     build_dictionary,
     drop_missing,
     exact_median,
+    exact_medians,
     filter_equals,
     latest_by_key,
     mode_value,
@@ -196,3 +197,15 @@ def test_epoch_batches_laws(spark):
     assert len(set(orders.values())) == 3
     again = epoch_batches(df.repartition(5), "path", epochs=3, batch_size=32).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_exact_medians_share_passes_and_agree(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice([None, float("nan"), round(rng.uniform(0, 9), 1)]), float(rng.randint(0, 10**6)), None)
+            for _ in range(999)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = exact_medians(df, ["a", "b", "c"], max_collect=200)
+    a = [r[0] for r in rows if r[0] is not None and not math.isnan(r[0])]
+    assert got["a"] == pytest.approx(float(np.median(a)))
+    assert got["b"] == pytest.approx(float(np.median([r[1] for r in rows])))
+    assert got["c"] is None
