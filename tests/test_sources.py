@@ -185,3 +185,39 @@ def test_conversion_settles_collisions_and_skips_unreadable(spark, scratch):
     assert idx["Test/a+b/z.jpeg"]["label"] == "a+b"
     dec = {r["path"]: r["readable"] for r in decode_all(files).collect()}
     assert sum(dec.values()) == 3
+
+
+def test_csv_scan_quotes_missing_and_types(spark, scratch):
+    from sparkfit.sources.files import csv_scan
+
+    # made-up passenger rows for the test
+    text = (
+        "PassengerId,Survived,Name,Age,Fare,Cabin\n"
+        '1,0,"Braund, Mr. Owen ""Ned""",22,7.25,\n'
+        "2,1,Cumings,NA,71.2833,C85\n"
+        "3,1,Heikkinen,26,7.925,NA\n"
+    )
+    (scratch / "m.csv").write_text(text)
+    df = csv_scan(spark, str(scratch / "m.csv"))
+    types = dict(df.dtypes)
+    assert types["PassengerId"] == "bigint" and types["Age"] == "bigint" and types["Fare"] == "double"
+    assert types["Name"] == "string" and types["Cabin"] == "string"
+    rows = sorted(df.collect(), key=lambda r: r["PassengerId"])
+    assert rows[0]["Name"] == 'Braund, Mr. Owen "Ned"' and rows[0]["Cabin"] is None
+    assert rows[1]["Age"] is None and rows[2]["Cabin"] is None
+
+
+def test_folder_scan_reads_converted_collection(spark, scratch):
+    from sparkfit.sources.files import image_folder_scan
+
+    rng = np.random.default_rng(8)
+    imgs = {f"Train/a b+c/i{k}.png": rng.integers(0, 256, (3 + k, 4, 3)).astype(np.uint8) for k in range(3)}
+    rows = [(p, len(encode_png(v)), encode_png(v)) for p, v in imgs.items()]
+    files = spark.createDataFrame(rows, "path string, length bigint, content binary")
+    convert_to_png(files, str(scratch / "out")).collect()
+    scanned = image_folder_scan(spark, str(scratch / "out"))
+    got = {r["path"]: decode_png(r["content"]) for r in decode_all(scanned).where("readable").select("path").join(
+        scanned, "path").collect()}
+    assert set(got) == {p.replace("Train/", "Train_png/") for p in imgs}
+    for p, v in imgs.items():
+        assert np.array_equal(got[p.replace("Train/", "Train_png/")], v[:, :, ::-1])
