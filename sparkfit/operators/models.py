@@ -194,12 +194,18 @@ def _sq_dist(features: Column, centre: Sequence[float]) -> Column:
 
 
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    d2 = [_sq_dist(features, c) for c in centres]
-    best = F.least(*d2) if len(d2) > 1 else d2[0]
-    cluster = F.lit(len(d2) - 1)
-    for i in range(len(d2) - 2, -1, -1):
-        cluster = F.when(d2[i] == best, F.lit(i)).otherwise(cluster)
-    return cluster.cast("int"), F.sqrt(best)
+    """(cluster, distance) of the nearest centre; the lower cluster number wins a tie.
+
+    The centres enter as one array literal, so successive rounds of k-means differ only
+    in that value and reuse the same compiled expression.
+    """
+    lit = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    d2 = F.transform(
+        lit,
+        lambda c: F.aggregate(F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v),
+    )
+    best = F.array_min(d2)
+    return (F.array_position(d2, best) - 1).cast("int"), F.sqrt(best)
 
 
 def _unit_hash(seed: int, salt: int, cols: Sequence[Column]) -> Column:
