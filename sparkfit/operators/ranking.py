@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sparkfit.session import ensure_checkpoint_dir
 
+# Largest offset table (rows of partition × group) that is broadcast to every task.
+BROADCAST_OFFSET_ROWS = 1_000_000
+
 
 def rank_within(
     df: DataFrame,
@@ -52,11 +55,17 @@ def rank_within(
     if size_name:
         wg = Window.partitionBy(*groups) if groups else Window.partitionBy()
         counts = counts.withColumn(size_name, F.sum("_n").over(wg))
-    cond = [ranked["_pid"] == counts["_pid"]] + [ranked[g].eqNullSafe(counts[g]) for g in groups]
-    extra = [counts[size_name]] if size_name else []
-    out = ranked.join(F.broadcast(counts), on=cond, how="inner").select(
-        ranked["*"],
-        (counts["_offset"] + ranked["_mid"] - counts["_first"]).alias(rank_name),
-        *extra,
+    keep = [F.col("_pid").alias("_c_pid")] + [F.col(g).alias(f"_c_g{i}") for i, g in enumerate(groups)]
+    keep += [F.col("_offset"), F.col("_first")] + ([F.col(size_name)] if size_name else [])
+    counts = counts.select(*keep).checkpoint(eager=True)
+    # one row per (partition, group): broadcast it only when that count is small
+    if counts.count() <= BROADCAST_OFFSET_ROWS:
+        counts = F.broadcast(counts)
+    cond = [F.col("_pid") == F.col("_c_pid")] + [F.col(g).eqNullSafe(F.col(f"_c_g{i}")) for i, g in enumerate(groups)]
+    joined = ranked.join(counts, on=cond, how="inner")
+    out = joined.select(
+        *[F.col(c) for c in ranked.columns],
+        (F.col("_offset") + F.col("_mid") - F.col("_first")).alias(rank_name),
+        *([F.col(size_name)] if size_name else []),
     )
     return out.drop("_pid", "_mid")
