@@ -71,22 +71,37 @@ class DecisionTree:
     features: list[str]
     nodes: dict[int, TreeNode] = field(default_factory=dict)
 
-    def _route(self, values: Column, node_id: int, leaf) -> Column:
-        node = self.nodes[node_id]
-        if node.feature is None:
-            return leaf(node)
-        test = F.element_at(values, node.feature + 1) <= F.lit(node.threshold)
-        return F.when(test, self._route(values, node.left, leaf)).otherwise(
-            self._route(values, node.right, leaf)
-        )
+    def _arrays(self):
+        size = max(self.nodes) + 1
+        feat, thr, left, right, pred = [-1] * size, [0.0] * size, [0] * size, [0] * size, [0] * size
+        for n in self.nodes.values():
+            pred[n.node_id] = n.prediction
+            if n.feature is not None:
+                feat[n.node_id], thr[n.node_id] = n.feature, float(n.threshold)
+                left[n.node_id], right[n.node_id] = n.left, n.right
+        return [F.array(*[F.lit(v) for v in a]) for a in (feat, thr, left, right, pred)]
 
     def leaf_id(self, values: Column) -> Column:
-        """The id of the leaf a row (as an array of feature values) falls in."""
-        return self._route(values, 0, lambda n: F.lit(n.node_id)).cast("int")
+        """The id of the leaf a row (as an array of feature values) falls in.
+
+        The tree enters as array literals indexed by node id and the row walks down one
+        level per step of an ``aggregate``, so trees of any shape share one expression.
+        """
+        feat, thr, left, right, _ = self._arrays()
+        depth = max(n.depth for n in self.nodes.values())
+
+        def step(node: Column, _level: Column) -> Column:
+            f = F.element_at(feat, node + 1)
+            goes_left = F.element_at(values, f + 1) <= F.element_at(thr, node + 1)
+            child = F.when(goes_left, F.element_at(left, node + 1)).otherwise(F.element_at(right, node + 1))
+            return F.when(f < 0, node).otherwise(child)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), F.lit(0), step).cast("int")
 
     def predict(self, values: Column) -> Column:
         """The majority class of the row's leaf."""
-        return self._route(values, 0, lambda n: F.lit(n.prediction)).cast("int")
+        pred = self._arrays()[4]
+        return F.element_at(pred, self.leaf_id(values) + 1).cast("int")
 
     def table(self, spark) -> DataFrame:
         rows = [
