@@ -209,3 +209,26 @@ def test_exact_medians_share_passes_and_agree(spark):
     assert got["a"] == pytest.approx(float(np.median(a)))
     assert got["b"] == pytest.approx(float(np.median([r[1] for r in rows])))
     assert got["c"] is None
+
+
+def test_missing_groups_and_imputers_and_feature_table(spark):
+    from sparkfit.operators.groups import missing_groups
+    from sparkfit.operators.prepare import feature_table, impute_median, impute_mode
+
+    required = spark.createDataFrame([("male",), ("female",)], "sex string")
+    present = spark.createDataFrame([("male", 1), ("male", 0), ("m", 1)], "sex string, y int")
+    assert [r["sex"] for r in missing_groups(required, present, ["sex"]).collect()] == ["female"]
+
+    rows = [(1, 1.0, "S"), (2, None, None), (3, 3.0, "C"), (4, float("nan"), "C"), (5, 10.0, "S")]
+    df = spark.createDataFrame(rows, "k int, age double, emb string")
+    train = df.where("k <= 3")
+    filled = {r["k"]: r["age"] for r in impute_median(df, ["age"]).collect()}
+    assert filled[2] == 3.0 and filled[4] == 3.0 and filled[5] == 10.0
+    from_train = {r["k"]: r["age"] for r in impute_median(df, ["age"], fit_on=train).collect()}
+    assert from_train[2] == 2.0
+    moded = {r["k"]: r["emb"] for r in impute_mode(df, ["emb"]).collect()}
+    assert moded[2] == "C"
+
+    arr = spark.createDataFrame([(1, [1.5, None, 3.0], 0), (2, [4.0], 1)], "id int, m array<double>, t int")
+    out = feature_table(arr, "m", ["a", "b", "c"], keep=["id"], target="t").orderBy("id").collect()
+    assert [tuple(r) for r in out] == [(1, 1.5, None, 3.0, 0), (2, 4.0, None, None, 1)]
