@@ -87,6 +87,8 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(raw(block, "text"))
         name, low, high = recompress(words)
         name, at, count = np.unique(name, return_index=True, return_counts=True)
+        order = np.argsort(at)  # rows in reading order compress well in a shuffle
+        name, at, count = name[order], at[order], count[order]
         doc = words.doc[low[at]]
         ids = block.column("id").combine_chunks().to_numpy(zero_copy_only=False)
         # The windows around a name start in a range that one number holds.
@@ -125,7 +127,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word = words.hash[at + i]
             one, two = one * FIRST + word, two * SECOND + (word >> np.uint64(7))
         one, two = mix(one), mix(two) >> np.uint64(33)
-        _, first = np.unique(one, return_index=True)
+        first = np.sort(np.unique(one, return_index=True)[1])
         one, two, at = one[first], two[first], at[first]
         doc = words.doc[at]
         yield pa.RecordBatch.from_arrays(
