@@ -139,7 +139,10 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
 
     Equal sets are merged first.  Then each bucket proposes its smallest id as the centre
     of a star; buckets that still hold several components propose stars around further
-    centres, until a round adds no link.
+    centres, until a round adds no link or there were as many comparisons as bucket rows.
+    Only groups of hundreds of barely similar documents reach that bound, which keeps the
+    work in proportion to the input; a document linked to others than the centres may then
+    stay apart.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -165,8 +168,8 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
     tested = star(members).checkpoint()
     links = _confirm(tested, sets).checkpoint()
     labels = components(links)
-    turn = 0
-    while True:
+    turn, compared, rays = 0, tested.count(), members.count()
+    while compared < rays:
         turn += 1
         now = members.join(labels, "id", "left").select(
             "bucket", "id", "size", F.coalesce("component", "id").alias("component")
@@ -178,6 +181,7 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
             F.min_by("id", order).alias("centre"), F.min_by("component", order).alias("own")
         )
         pairs = star(now.join(centres, "bucket").where("component != own")).join(tested, ["a", "b"], "left_anti").checkpoint()
+        compared += pairs.count()
         new = _confirm(pairs, sets).checkpoint()
         if new.isEmpty():
             break
