@@ -24,6 +24,8 @@ MIN_PERCENT = 80
 # A pair at exactly 80 % shares no bucket with a probability of 3 in a million.
 BANDS, BINS_PER_BAND = 32, 5
 BINS = BANDS * BINS_PER_BAND
+# Rows of ids that one task reads in the rounds after the first.
+TASK_ROWS = 500_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BIN_STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 # For each attempt and empty bin, the bin to borrow from.
@@ -110,19 +112,29 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows in the checkpoint folder, read by no more tasks than their number calls for.
+
+    Later shuffles write a file for each task that reads them, so small tables would
+    otherwise cost more files than rows.
+    """
+    rows = rows.checkpoint()
+    return rows.coalesce(rows.count() // TASK_ROWS + 1)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): columns id and component, its smallest id.
 
     Every id takes the smallest label among its neighbours, then its label's label, until
     no label changes.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("component")).checkpoint()
+    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("component")))
     while True:
         near = both.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         target = labels.select(F.col("id").alias("component"), F.col("component").alias("next"))
-        moved = lower.join(target, "component").select("id", "old", F.least("component", "next").alias("component")).checkpoint()
+        moved = saved(lower.join(target, "component").select("id", "old", F.least("component", "next").alias("component")))
         labels = moved.select("id", "component")
         if moved.where("component < old").isEmpty():
             return labels
@@ -153,11 +165,11 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
 
     single = placed.where("id = twin").select("id", "size", F.explode("bands").alias("bucket")).distinct()
     shared = single.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1")
-    members = single.join(shared.select("bucket", "centre"), "bucket").checkpoint()
+    members = saved(single.join(shared.select("bucket", "centre"), "bucket"))
     candidates = rows.join(members.select("id").distinct(), "id", "left_semi")
     sets = _sets(candidates, width).groupBy("id").agg(F.max("shingles").alias("shingles")).checkpoint()
 
-    sizes = members.select(F.col("id").alias("centre"), F.col("size").alias("centre_size")).distinct()
+    sizes = saved(members.select(F.col("id").alias("centre"), F.col("size").alias("centre_size")).distinct())
     similar = f"100 * least(size, centre_size) >= {MIN_PERCENT} * greatest(size, centre_size)"
 
     def star(rays: DataFrame) -> DataFrame:
@@ -165,8 +177,8 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
         rays = rays.select("id", "size", "centre").where("id != centre").distinct().join(sizes, "centre").where(similar)
         return rays.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
-    tested = star(members).checkpoint()
-    links = _confirm(tested, sets).checkpoint()
+    tested = saved(star(members))
+    links = saved(_confirm(tested, sets))
     labels = components(links)
     turn, compared, rays = 0, tested.count(), members.count()
     while compared < rays:
@@ -175,14 +187,15 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
             "bucket", "id", "size", F.coalesce("component", "id").alias("component")
         )
         lowest = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        now = now.join(lowest, "bucket").checkpoint()
+        now = saved(now.join(lowest, "bucket"))
         order = F.xxhash64("id", F.lit(turn))
         centres = now.where("component != low").groupBy("bucket").agg(
             F.min_by("id", order).alias("centre"), F.min_by("component", order).alias("own")
         )
-        pairs = star(now.join(centres, "bucket").where("component != own")).join(tested, ["a", "b"], "left_anti").checkpoint()
+        pairs = star(now.join(centres, "bucket").where("component != own")).join(tested, ["a", "b"], "left_anti")
+        pairs = saved(pairs)
         compared += pairs.count()
-        new = _confirm(pairs, sets).checkpoint()
+        new = saved(_confirm(pairs, sets))
         if new.isEmpty():
             break
         tested, links = tested.union(pairs), links.union(new)
