@@ -151,7 +151,7 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
 
     Equal sets are merged first.  Then each bucket proposes its smallest id as the centre
     of a star; buckets that still hold several components propose stars around further
-    centres, until a round adds no link or there were as many comparisons as bucket rows.
+    centres, until a round adds no link or there were half as many comparisons as bucket rows.
     Only groups of hundreds of barely similar documents reach that bound, which keeps the
     work in proportion to the input; a document linked to others than the centres may then
     stay apart.
@@ -181,7 +181,7 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
     links = saved(_confirm(tested, sets))
     labels = components(links)
     turn, compared, rays = 0, tested.count(), members.count()
-    while compared < rays:
+    while 2 * compared < rays:
         turn += 1
         now = members.join(labels, "id", "left").select(
             "bucket", "id", "size", F.coalesce("component", "id").alias("component")
