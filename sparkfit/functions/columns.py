@@ -62,7 +62,7 @@ def percent_label(numerator: str | Column, denominator: str | Column, digits: in
     den = _col(denominator).cast("decimal(38,0)")
     scale = 10 ** (digits + 2)
     # units of 10^-digits percent, rounded half up: floor((2·scale·num + den) / (2·den))
-    units = F.floor((num * (2 * scale) + den) / (den * 2)).cast("decimal(38,0)")
+    units = F.call_function("div", num * (2 * scale) + den, den * 2).cast("decimal(38,0)")
     return format_percent(units / F.lit(10**digits).cast("decimal(38,0)"), digits)
 
 

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,19 +57,30 @@ class LinearModel:
 def linear_regression_fit(df: DataFrame, features: Column, label: str, terms: Sequence[str]) -> LinearModel:
     """Ordinary least squares with an intercept and no penalty.
 
-    ``features`` is an array<double> column.  MLlib's normal-equation solver makes one
-    pass that sums the feature cross-products on the executors, then solves the small
-    system on the driver.
+    ``features`` is an array<double> column.  One pass finds the means and one sums the
+    centred cross-products on the executors; the driver solves the small system.  Of
+    several minimisers, the coefficients with the least norm are returned.
     """
-    from pyspark.ml.regression import LinearRegression
-
-    data = df.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
-    lr = LinearRegression(
-        featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
-        elasticNetParam=0.0, fitIntercept=True, standardization=False,
-    )
-    m = lr.fit(data)
-    return LinearModel(list(terms), float(m.intercept), [float(c) for c in m.coefficients])
+    k = len(terms)
+    data = df.select(*[features[i].alias(f"x{i}") for i in range(k)], F.col(label).cast("double").alias(f"x{k}"))
+    means = [v or 0.0 for v in data.agg(*[F.avg(f"x{i}") for i in range(k + 1)]).first()]
+    centred = [F.col(f"x{i}") - F.lit(m) for i, m in enumerate(means)]
+    places = [(i, j) for i in range(k) for j in range(i, k + 1)]
+    sums = data.agg(*[F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}") for i, j in places]).first()
+    products = np.zeros((k, k + 1))
+    for (i, j), v in zip(places, sums):
+        products[i, j] = v or 0.0
+        if j < k:
+            products[j, i] = v or 0.0
+    left, right = products[:, :k], products[:, k]
+    scale = np.sqrt(np.where(np.diag(left) > 0, np.diag(left), 1.0))
+    scaled = left / scale[:, None] / scale
+    if np.linalg.matrix_rank(scaled, tol=1e-10, hermitian=True) == k:
+        coefficients = np.linalg.solve(scaled, right / scale) / scale
+    else:
+        coefficients = np.linalg.pinv(left, rcond=1e-12, hermitian=True) @ right
+    intercept = means[k] - float(coefficients @ np.array(means[:k]))
+    return LinearModel(list(terms), intercept, [float(c) for c in coefficients])
 
 
 def _logistic_partials(beta: np.ndarray, c: float, dim: int):
@@ -146,6 +156,9 @@ def logistic_regression_fit(
         f, g, h = evaluate(beta)
         for _ in range(max_iter):
             step = np.linalg.solve(h, g)
+            if float(g @ step) <= 1e-12 * (1.0 + abs(f)):  # rounding noise exceeds what is left to gain
+                beta = beta - step
+                break
             t = 1.0
             while True:
                 cand = beta - t * step

@@ -262,8 +262,8 @@ def feature_table(df: DataFrame, array_col: str, names: Sequence[str], keep: Seq
 def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    ``max(struct(order, ...))`` is an ordinary aggregate, so Spark reduces duplicates
-    inside each map task before the shuffle; no row-level sort or window is needed.
+    ``max(struct(order, ...))`` reduces duplicates inside each map task before the shuffle.
+    Spark sorts the rows for it, which can spill to disk, so no key needs to fit in memory.
     """
     others = [c for c in df.columns if c not in (key, order)]
     best = df.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_best"))

@@ -202,7 +202,7 @@ def image_scoring_input(spark: SparkSession, root: str) -> DataFrame:
     return model_inputs(dec, INPUT_SIZE, "bilinear", keep=("label",)).select("path", "label", "pixels")
 
 
-def image_augment(spark: SparkSession, root: str, epochs: int = 2) -> DataFrame:
+def image_augment(spark: SparkSession, root: str, epochs: int = EPOCHS) -> DataFrame:
     """Training images drawn anew per epoch: random rotation, shifts, shear, zoom and flip.
 
     Returns one row per (image, epoch) with the drawn parameters and the 100×100 RGB

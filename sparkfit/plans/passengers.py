@@ -431,9 +431,7 @@ def leakfree_features(df: DataFrame) -> DataFrame:
     cut = passenger_holdout(df)
     flagged = df.withColumn("is_test", cut.is_test())
     train = flagged.where(~F.col("is_test")).drop("is_test")
-    feats = clean_features(flagged, fit_on=train)
-    return feats.join(flagged.select("passenger_id", "recorded_at", "is_test"), ["passenger_id", "recorded_at"]) \
-        if False else _with_flag(clean_features(flagged, fit_on=train), cut)
+    return _with_flag(clean_features(flagged, fit_on=train), cut)
 
 
 def _with_flag(features: DataFrame, cut) -> DataFrame:

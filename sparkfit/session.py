@@ -58,8 +58,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Jobs that run Python code on executors (Arrow batch functions) call this first.
-    The package is zipped once per application into the shared folder and added with
-    ``addPyFile``, which distributes it to the executors.
+    The package is zipped once per application in a temporary folder of the driver and added
+    with ``addPyFile``, by which Spark sends it to the executors.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -68,9 +68,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = work_path(spark, "python")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "sparkfit.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), "sparkfit.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, names in os.walk(pkg_dir):
             for name in names:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sparkfit.sources.manifests import NUMBER, to_integer
+
 # Field texts read as missing in CSV files.
 CSV_MISSING = ["", "NA"]
 
@@ -30,16 +32,14 @@ def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     checks = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")
-        num = col.try_cast("double")
-        checks.append(F.bool_and(col.isNull() | num.isNotNull()).alias(f"d_{c}"))
-        checks.append(F.bool_and(col.isNull() | (num.isNotNull() & (num == F.floor(num)) & ~col.contains("e")
-                                                 & ~col.contains("E"))).alias(f"i_{c}"))
+        checks.append(F.bool_and(col.isNull() | col.rlike(NUMBER)).alias(f"d_{c}"))
+        checks.append(F.bool_and(col.isNull() | to_integer(col, "bigint").isNotNull()).alias(f"i_{c}"))
     fits = cleaned.agg(*checks).first()
     out = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")
         if fits[f"i_{c}"]:
-            out.append(col.try_cast("double").cast("bigint").alias(c))
+            out.append(to_integer(col, "bigint").alias(c))
         elif fits[f"d_{c}"]:
             out.append(col.try_cast("double").alias(c))
         else:

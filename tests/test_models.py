@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkfit.functions.columns import percent_label
 from sparkfit.operators.metrics import (
     accuracy,
     classification_report,
@@ -167,3 +168,15 @@ def test_scatter_bins_cover_all_rows(spark):
     assert max(r["bx"] for r in got) == 49 and min(r["bx"] for r in got) == 0
     flat = spark.createDataFrame([(1.0, 2.0)] * 3, "x double, y double")
     assert [tuple(r) for r in scatter_summary(flat, "x", "y").collect()] == [(0, 0, 3)]
+
+
+def test_linear_fit_with_dependent_columns_has_least_norm(spark):
+    rows = [(float(a), 2.0 * a, 3.0 * a + 1) for a in range(10)]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    model = linear_regression_fit(df, F.array("a", "b"), "y", ["a", "b"])
+    assert np.allclose([model.intercept, *model.coefficients], [1, 0.6, 1.2])
+
+
+def test_percent_label_rounds_large_counts_once(spark):
+    row = spark.range(1).select(percent_label(F.lit(857_150_006), F.lit(1_000_000_007)).alias("p")).first()
+    assert row.p == "85.71%"

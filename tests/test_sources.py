@@ -19,8 +19,8 @@ from sparkfit.sources.png import NotAnImage, decode_png, encode_png
 FILES = [
     (1, "a.csv",
      "\ufeffPassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\r\n"
-     '1,0,3,"Braund, Mr. Owen ""Ned""",male,22,1,0,A/5 21171,7.25,,S\r\n'
-     "2,1,1,Cumings,female,38.0,1,0,PC 17599,71.2833,C85,C\r\n"
+     '1,0,3,"Quillby, Mr. Tarn ""Wick""",male,41,1,0,ZX/9 70001,3.75,,S\r\n'
+     "2,1,1,Ostrava,female,19.0,1,0,QQ 90002,64.5,Z9,C\r\n"
      "\r\n"
      "3,1,3,Short,female\r\n"
      "4,NA,2,Extra,male,30,0,0,111,10,,S,X\r\n"
@@ -193,9 +193,9 @@ def test_csv_scan_quotes_missing_and_types(spark, scratch):
     # made-up passenger rows for the test
     text = (
         "PassengerId,Survived,Name,Age,Fare,Cabin\n"
-        '1,0,"Braund, Mr. Owen ""Ned""",22,7.25,\n'
-        "2,1,Cumings,NA,71.2833,C85\n"
-        "3,1,Heikkinen,26,7.925,NA\n"
+        '1,0,"Quillby, Mr. Tarn ""Wick""",41,3.75,\n'
+        "2,1,Ostrava,NA,64.5,Z9\n"
+        "3,1,Lumerre,57,9.125,NA\n"
     )
     (scratch / "m.csv").write_text(text)
     df = csv_scan(spark, str(scratch / "m.csv"))
@@ -203,7 +203,7 @@ def test_csv_scan_quotes_missing_and_types(spark, scratch):
     assert types["PassengerId"] == "bigint" and types["Age"] == "bigint" and types["Fare"] == "double"
     assert types["Name"] == "string" and types["Cabin"] == "string"
     rows = sorted(df.collect(), key=lambda r: r["PassengerId"])
-    assert rows[0]["Name"] == 'Braund, Mr. Owen "Ned"' and rows[0]["Cabin"] is None
+    assert rows[0]["Name"] == 'Quillby, Mr. Tarn "Wick"' and rows[0]["Cabin"] is None
     assert rows[1]["Age"] is None and rows[2]["Cabin"] is None
 
 
@@ -221,3 +221,24 @@ def test_folder_scan_reads_converted_collection(spark, scratch):
     assert set(got) == {p.replace("Train/", "Train_png/") for p in imgs}
     for p, v in imgs.items():
         assert np.array_equal(got[p.replace("Train/", "Train_png/")], v[:, :, ::-1])
+
+
+def test_manifest_long_fields_and_strict_numbers(spark):
+    # Made-up lines: a very long quoted name, numbers that don't fit and an open quote.
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    long_name = "Vell, " + "x" * 100_000 + '""' * 1000
+    lines = [
+        f'1,0,3,"{long_name}",male,30,0,0,T,1,,S',
+        "5d,0,3,A,male,30,0,0,T,1,,S",
+        "9223372036854775808,0,3,A,male,30,0,0,T,1,,S",
+        "9007199254740993,0,3,A,male,30d,0,0,T,1,,S",
+        "9007199254740993.0,0,3,A,male,30,0,0,T,1,,S",
+        '6,0,3,"Abc ""Def, Mr. X',
+    ]
+    files = spark.createDataFrame([(1, "\n".join([header, *lines]))], "file_id bigint, content string")
+    rows, bad = parse_manifests(files)
+    got = {r["line_no"]: r for r in rows.collect()}
+    assert sorted(got) == [2, 6]
+    assert got[2]["name"] == long_name.replace('""', '"')
+    assert got[6]["passenger_id"] == 9007199254740993
+    assert {r["line_no"]: r["n_fields"] for r in bad.collect()} == {3: 12, 4: 12, 5: 12, 7: 4}
