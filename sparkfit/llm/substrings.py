@@ -25,6 +25,7 @@ FULL_WORDS = 4
 # Shorter names are common words and prove nothing.
 MIN_NAME_WORDS = 3
 FAR = 1 << 40
+MAX_INT = (1 << 31) - 1
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -93,6 +94,9 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = block.column("id").combine_chunks().to_numpy(zero_copy_only=False)
         # The windows around a name start in a range that one number holds.
         range_ = (low[at] - words.start[doc]) * 32 + (WINDOW_WORDS - (high - low)[at])
+        # Beyond 67 million words into one text, names count as repeated and prove nothing.
+        count = np.where(range_ > MAX_INT, 2, count)
+        range_ = np.minimum(range_, MAX_INT).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(name.view(np.int64)), pa.array(count.astype(np.int32)), pa.array(ids[doc]), pa.array(range_)],
             ["name", "n", "id", "range"],
@@ -105,7 +109,7 @@ def _open_windows(block: pa.Table, words: Words) -> np.ndarray:
     ranges = block.column("ranges").combine_chunks()
     size = np.diff(ranges.offsets.to_numpy()) if len(ranges) else np.zeros(0, np.int64)
     size = np.where(ranges.is_null().to_numpy(zero_copy_only=False), 0, size)
-    values = ranges.flatten().to_numpy(zero_copy_only=False)
+    values = ranges.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     offset, count = np.repeat(words.start, size), np.repeat(words.count, size)
     last = values // 32
     # Only rows that repeat an id with another text can have places past their end.
@@ -180,7 +184,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
-    names = rows.mapInArrow(_names, "name long, n int, id long, range long")
+    names = rows.mapInArrow(_names, "name long, n int, id long, range int")
     unique = names.groupBy("name").agg(F.sum("n").alias("n"), F.min("id").alias("id"), F.min("range").alias("range")).where("n = 1")
     ranges = unique.groupBy("id").agg(F.collect_list("range").alias("ranges"))
     ranged = rows.join(ranges, "id", "left").select("id", "text", "ranges")
