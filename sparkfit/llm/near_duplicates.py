@@ -3,7 +3,8 @@
 Each document's set of word shingles is hashed once.  Hash bins keep their smallest value;
 empty bins borrow from bins drawn at random, alike for all documents.  Bands of bins give
 buckets.  A bucket proposes a star: one centre against its other members, so candidates
-grow with the bucket's size, not its square.  Full shingle sets confirm each link.
+grow with the bucket's size, not its square.  Full shingle sets confirm each link.  Members
+that the star leaves apart from its centre are then compared in bounded blocks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.text import blocks, mix, raw, word_hashes
@@ -24,8 +25,12 @@ MIN_PERCENT = 80
 # A pair at exactly 80 % shares no bucket with a probability of 3 in a million.
 BANDS, BINS_PER_BAND = 32, 5
 BINS = BANDS * BINS_PER_BAND
-# Rows of ids that one task reads in the rounds after the first.
+# Rows of ids that one task reads.
 TASK_ROWS = 500_000
+# Shingles in one block of the comparison that follows the stars; a set counts as 1,024 or more.
+BLOCK_SHINGLES = 1 << 20
+# Distinct shingles that one block compares at a time.
+COLUMNS = 2048
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BIN_STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 # For each attempt and empty bin, the bin to borrow from.
@@ -112,6 +117,70 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _joined_components(block: pa.Table) -> pa.Table:
+    """Pairs of components (a, b) that a link between two sets of the block joins.
+
+    Only sets apart from the centre are compared with all others.
+    """
+    component = block.column("component").to_numpy()
+    apart = np.flatnonzero(block.column("apart").to_numpy(zero_copy_only=False))
+    sets = [np.frombuffer(one, np.uint64) for one in block.column("shingles").to_pylist()]
+    sizes = np.array([len(one) for one in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = uses > 1
+    kept = repeated[column]
+    row = np.repeat(np.arange(len(sets)), sizes)[kept]
+    column = (np.cumsum(repeated) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(apart), len(sets)))
+    for start in range(0, int(repeated.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[low:high], column[low:high] - start] = 1
+        both += holds[apart] @ holds.T
+    linked = 100 * both >= MIN_PERCENT * (sizes[apart][:, None] + sizes[None, :] - both)
+    one, other = np.nonzero(linked & (component[apart][:, None] != component[None, :]))
+    pairs = np.unique(np.sort(np.stack([component[apart[one]], component[other]], axis=1), axis=1), axis=0)
+    return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+
+
+def _links_beside_stars(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between components that share a bucket, found without its centre.
+
+    Sets apart from the centre's component meet all sets of their bucket.  Both sides are
+    dealt to blocks by a hash of the id, so a large bucket becomes many bounded tasks, and
+    a bucket that its star joined almost whole costs a few passes over its rows.  Buckets
+    with the same members are compared once.
+    """
+    now = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = now.where("id = centre").select("bucket", F.col("component").alias("main"))
+    now = now.join(main, "bucket").withColumn("apart", F.expr("component != main"))
+    weight = F.greatest("size", F.lit(1024))
+
+    def n_blocks(total: Column) -> Column:
+        return F.ceil(total / BLOCK_SHINGLES).cast("int")
+
+    still_open = now.groupBy("bucket").agg(
+        n_blocks(F.sum(F.when(F.col("apart"), weight))).alias("n_i"), n_blocks(F.sum(weight)).alias("n_j"),
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
+    ).where("n > 2 and n_i > 0")
+    still_open = still_open.groupBy("n", "x", "y").agg(F.min_by(F.struct("bucket", "n_i", "n_j"), "bucket").alias("o")).select("o.*")
+    own_i, own_j = F.pmod(F.xxhash64("id", F.lit(2)), "n_i").cast("int"), F.pmod(F.xxhash64("id", F.lit(3)), "n_j").cast("int")
+
+    def each(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    answers = F.transform(each("n_i"), lambda i: F.struct(i.alias("i"), F.col("own_j").alias("j")))
+    asks = F.transform(each("n_j"), lambda j: F.struct(F.col("own_i").alias("i"), j.alias("j")))
+    placed = now.join(still_open, "bucket").withColumns({"own_i": own_i, "own_j": own_j}).select(
+        "id", "component", "apart", "bucket",
+        F.explode(F.when(F.col("apart"), F.array_union(answers, asks)).otherwise(answers)).alias("block"),
+    )
+    rows = placed.join(sets, "id").select("bucket", "block.i", "block.j", "component", "apart", "shingles")
+    return rows.groupBy("bucket", "i", "j").applyInArrow(_joined_components, "a long, b long").distinct()
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """The rows in the checkpoint folder, read by no more tasks than their number calls for.
 
@@ -149,12 +218,10 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
     count as one document; each gives a row.  A row without an id joins its group of equal
     sets only.
 
-    Equal sets are merged first.  Then each bucket proposes its smallest id as the centre
-    of a star; buckets that still hold several components propose stars around further
-    centres, until a round adds no link or there were half as many comparisons as bucket rows.
-    Only groups of hundreds of barely similar documents reach that bound, which keeps the
-    work in proportion to the input; a document linked to others than the centres may then
-    stay apart.
+    Equal sets are merged first.  Then each bucket proposes a star around the member that
+    shares the most buckets with others: the least edited copy, which most others resemble.
+    Members that stay apart from their centre are compared with the rest of their bucket,
+    so no link is lost for want of a centre.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -164,42 +231,24 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
     placed = signed.join(equal, prints, "left")
 
     single = placed.where("id = twin").select("id", "size", F.explode("bands").alias("bucket")).distinct()
-    shared = single.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1")
-    members = saved(single.join(shared.select("bucket", "centre"), "bucket"))
+    shared = single.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(single.join(shared, "bucket"))
     candidates = rows.join(members.select("id").distinct(), "id", "left_semi")
     sets = _sets(candidates, width).groupBy("id").agg(F.max("shingles").alias("shingles")).checkpoint()
 
-    sizes = saved(members.select(F.col("id").alias("centre"), F.col("size").alias("centre_size")).distinct())
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "id").groupBy("bucket").agg(
+        F.max_by(F.struct(F.col("id").alias("centre"), F.col("size").alias("centre_size")), F.struct("company", -F.col("id"))).alias("c")
+    )
+    members = saved(members.join(centres, "bucket").select("bucket", "id", "size", "c.*"))
     similar = f"100 * least(size, centre_size) >= {MIN_PERCENT} * greatest(size, centre_size)"
-
-    def star(rays: DataFrame) -> DataFrame:
-        """Pairs of centres and members whose sizes allow a link."""
-        rays = rays.select("id", "size", "centre").where("id != centre").distinct().join(sizes, "centre").where(similar)
-        return rays.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-
-    tested = saved(star(members))
-    links = saved(_confirm(tested, sets))
+    rays = members.where("id != centre").where(similar)
+    pairs = rays.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    links = saved(_confirm(saved(pairs), sets))
     labels = components(links)
-    turn, compared, rays = 0, tested.count(), members.count()
-    while 2 * compared < rays:
-        turn += 1
-        now = members.join(labels, "id", "left").select(
-            "bucket", "id", "size", F.coalesce("component", "id").alias("component")
-        )
-        lowest = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        now = saved(now.join(lowest, "bucket"))
-        order = F.xxhash64("id", F.lit(turn))
-        centres = now.where("component != low").groupBy("bucket").agg(
-            F.min_by("id", order).alias("centre"), F.min_by("component", order).alias("own")
-        )
-        pairs = star(now.join(centres, "bucket").where("component != own")).join(tested, ["a", "b"], "left_anti")
-        pairs = saved(pairs)
-        compared += pairs.count()
-        new = saved(_confirm(pairs, sets))
-        if new.isEmpty():
-            break
-        tested, links = tested.union(pairs), links.union(new)
-        labels = components(links)
+    more = saved(_links_beside_stars(members, labels, sets))
+    if not more.isEmpty():
+        labels = components(links.union(more))
 
     found = placed.join(labels.select(F.col("id").alias("twin"), "component"), "twin", "left")
     return found.select(

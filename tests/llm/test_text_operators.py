@@ -63,25 +63,44 @@ def test_repeat_removal(docs, rows):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(covered), kept)
 
 
-def test_near_duplicates(docs, rows):
-    got = by_id(near_duplicates.group(docs, width=4))
+def near_groups(rows):
+    """Shingle count and smallest linked id of each document, by comparing all of them."""
     sets = {}
     for i, text, *_ in rows:
         words = WORD.findall((text or "").lower())
         sets[i] = {tuple(words[p : p + 4]) for p in range(max(1, len(words) - 3))} if words else set()
-    label = {i: i for i in sets}
-    for _ in sets:  # labels spread over links until they settle
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    label, before = {i: i for i in sets}, None
+    while label != before:  # labels spread over links until they settle
         before = dict(label)
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    label[a] = min(label[a], label[b])
-        if before == label:
-            break
-    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), label[i]) for i in sets}
+        for a, b in links:
+            label[a] = min(label[a], label[b])
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def test_near_duplicates(docs, rows):
+    got = by_id(near_duplicates.group(docs, width=4))
+    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == near_groups(rows)
     assert near_duplicates.keep_one(docs).columns == docs.columns
 
 
+def test_near_duplicates_that_resemble_each_other_but_no_centre(spark, monkeypatch):
+    """Copies of one text with edits in places of their own: many pairs lie close to the limit."""
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(160):
+        words = list(base)
+        for place in draw.sample(range(0, 150, 5), draw.randint(3, 9)):
+            words[place] = f"edit{draw.randrange(4)}"
+        rows.append((i, " ".join(words)))
+    expected = near_groups(rows)
+    assert 1 < len({group for _, group in expected.values()}) < 160
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 40 * 1024)  # several blocks for each bucket
+    got = by_id(near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string"), width=4))
+    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == expected
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 def test_tokens_equal_the_library(docs, rows):
     from tokenizers import Tokenizer
