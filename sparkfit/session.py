@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,16 +80,16 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-# Images per Arrow batch in jobs that move pixels or file bytes to Python workers.
+# Images that a Python worker decodes or resizes before it hands on the result.
 IMAGE_BATCH_ROWS = 512
 
 
-def limit_arrow_batches(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
-    """Cap the rows per Arrow batch sent to Python workers.
+def image_batches(batches: Iterable, rows: int = IMAGE_BATCH_ROWS) -> Iterator:
+    """Arrow batches cut to at most ``rows`` images.
 
-    The default (10,000 rows) suits narrow rows; one row per image file or per decoded
-    image would make a batch hundreds of megabytes.  The cap is only ever lowered.
+    Spark bounds the bytes of the batches it sends; this bounds what decoding or resizing
+    makes of them, without touching the session's settings.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > rows:
-        spark.conf.set(key, str(rows))
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.sources.png import NotAnImage, decode_png
-from sparkfit.session import limit_arrow_batches, ship_package
+from sparkfit.session import image_batches, ship_package
 
 DECODED_SCHEMA = "path string, length bigint, readable boolean, height int, width int, data binary"
 
@@ -47,7 +47,7 @@ def folder_index(files: DataFrame) -> DataFrame:
 def _decode_batches(batches):
     import pyarrow as pa
 
-    for b in batches:
+    for b in image_batches(batches):
         paths = b.column("path")
         lengths = b.column("length")
         contents = b.column("content").to_pylist()
@@ -74,7 +74,6 @@ def _decode_batches(batches):
 def decode_all(files: DataFrame) -> DataFrame:
     """Every file with ``readable`` and, when readable, height, width and BGR pixels."""
     ship_package(files.sparkSession)
-    limit_arrow_batches(files.sparkSession)
     return files.select("path", F.col("length").cast("bigint").alias("length"), "content").mapInArrow(
         _decode_batches, DECODED_SCHEMA
     )
