@@ -117,14 +117,15 @@ def _pick_ranks(value_counts, r1: int, r2: int) -> float:
     return (v1 + v2) / 2.0
 
 
-def approx_median(df: DataFrame, col: str, rank_error: float = 0.001) -> float | None:
-    """A median from one pass of ``percentile_approx``, for very large tables.
+def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.001) -> dict[str, float | None]:
+    """Each column's median from one shared pass of ``percentile_approx``, for very large tables.
 
-    The result is one of the usable values, and its rank is within ``rank_error``·N
-    of the middle; accuracy is set to twice the needed resolution.
+    A result is one of the column's values that are neither NULL nor NaN, and its rank is
+    within ``rank_error``·N of the middle; accuracy is set to twice the needed resolution.
     """
     accuracy = int(2.0 / rank_error)
-    return _usable(df, col).agg(F.percentile_approx("v", 0.5, accuracy)).first()[0]
+    row = df.agg(*[F.percentile_approx(nan_to_null(c), 0.5, accuracy) for c in cols]).first()
+    return dict(zip(cols, row))
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None, exact: bool = True) -> DataFrame:
@@ -134,7 +135,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None =
     fill value from test rows.  A column with no usable value keeps its gaps.
     """
     src = fit_on if fit_on is not None else df
-    fills = exact_medians(src, cols) if exact else {c: approx_median(src, c) for c in cols}
+    fills = exact_medians(src, cols) if exact else approx_medians(src, cols)
     return apply_fills(df, fills)
 
 

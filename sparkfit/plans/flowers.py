@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.functions import argmax_first
-from sparkfit.operators.metrics import cross_entropy_eval, scatter_summary
+from sparkfit.operators.metrics import cluster_separation, cross_entropy_eval, scatter_summary
 from sparkfit.operators.models import kmeans_fit
 from sparkfit.session import read_table
 
@@ -18,6 +18,7 @@ FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 KEY = "sample_id"
 SEED = 42
 CLUSTERS = 3
+CLUSTER_COUNTS = range(2, 9)
 SCATTER_BINS = 50
 # Species in class order for the cross-entropy stand-in.
 SPECIES = ["aster", "briar", "campion"]
@@ -59,6 +60,22 @@ def flower_cluster_scatter(spark: SparkSession, root: str) -> DataFrame:
     return scatter_summary(pts, "sepal_length", "sepal_width", by="cluster", bins=SCATTER_BINS)
 
 
+def flower_cluster_count_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Centres, inertia and silhouette of k-means with two to eight clusters."""
+    df = complete(flowers(spark, root)).select(KEY, "x").persist()
+    try:
+        distinct = df.select("x").distinct().limit(max(CLUSTER_COUNTS)).count()
+        rows = []
+        for k in CLUSTER_COUNTS:
+            if k > distinct:
+                break
+            model = kmeans_fit(df, F.col("x"), k, seed=SEED, row_id=[F.col(KEY)])
+            rows.append((k, model.centres, *cluster_separation(df, F.col("x"), model)))
+    finally:
+        df.unpersist()
+    return spark.createDataFrame(rows, "k int, centres array<array<double>>, inertia double, silhouette double")
+
+
 def top_class_confidence(spark: SparkSession, root: str) -> DataFrame:
     """Likeliest class and confidence in percent of measurement-share probabilities."""
     df = complete(flowers(spark, root))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.functions import nan_to_null
 from sparkfit.operators.metrics import regression_metrics, scatter_summary
 from sparkfit.operators.models import LinearModel, feature_array, linear_regression_fit
 from sparkfit.operators.split import holdout_cut
@@ -91,3 +92,27 @@ def housing_prediction_scatter(spark: SparkSession, root: str) -> DataFrame:
     """Counts per cell of a 50×50 grid of actual (x) against predicted (y) value."""
     preds = housing_value_predictions(spark, root)
     return scatter_summary(preds, LABEL, "prediction", bins=SCATTER_BINS)
+
+
+def housing_feature_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, missing values, minimum, maximum and mean of each block feature, in one pass."""
+    df = blocks(spark, root)
+    profiles = []
+    for name in FEATURES:
+        value = nan_to_null(name)
+        profiles.append(F.struct(
+            F.lit(name).alias("feature"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(value.isNull()).cast("bigint").alias("n_null"),
+            F.min(value).alias("min_value"), F.max(value).alias("max_value"), F.avg(value).alias("mean_value"),
+        ))
+    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+HOUSING_FEATURE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS feature, count(*) AS n_rows,
+       CAST(count_if({name} IS NULL OR isnan({name})) AS BIGINT) AS n_null,
+       min({name}) FILTER (NOT isnan({name})) AS min_value, max({name}) FILTER (NOT isnan({name})) AS max_value,
+       avg({name}) FILTER (NOT isnan({name})) AS mean_value FROM housing_blocks"""
+    for name in FEATURES
+)

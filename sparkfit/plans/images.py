@@ -4,7 +4,7 @@ conversion, class dictionaries, splits, batches and model inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions import one_hot
@@ -211,3 +211,47 @@ def image_augment(spark: SparkSession, root: str, epochs: int = EPOCHS) -> DataF
     files = image_files(spark, root)
     dec = training_images(files)
     return augment_images(dec, F.sequence(F.lit(1), F.lit(epochs)), SEED, INPUT_SIZE, keep=("label",))
+
+
+def image_class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Readable training images per class and the class's share of the training set."""
+    files = image_files(spark, root)
+    counts = training_images(files).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    joined = class_codes(files).select("label").join(counts, "label", "left")
+    per_class = joined.select("label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_images"))
+    # one row per class folder, so one task can hold them all
+    total = F.sum("n_images").over(Window.partitionBy())
+    return per_class.withColumn("share", F.try_divide("n_images", total))
+
+
+def photo_split_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Photos filed under both splits, or under several classes, with all their paths.
+
+    Files with equal bytes are one photo; empty files are left out.  Only a digest of the
+    bytes is shuffled.  Photos that leak are found by counts first, so that paths are
+    gathered for those alone.
+    """
+    parts = path_parts()
+    files = read_table(spark, root, "photo_files").where(F.length("content") > 0).select(
+        F.sha2("content", 256).alias("photo"), "path", parts["split"].alias("split"), parts["label"].alias("label")
+    )
+    leaks = files.groupBy("photo").agg(
+        F.min("path").alias("first_path"),
+        F.count_if(F.col("split") == TRAIN).cast("bigint").alias("n_train"),
+        F.count_if(F.col("split") == TEST).cast("bigint").alias("n_test"),
+        F.min("label").alias("low"), F.max("label").alias("high"),
+    ).where(((F.col("n_train") > 0) & (F.col("n_test") > 0)) | (F.col("low") != F.col("high")))
+    listed = files.join(leaks.select("photo"), "photo", "left_semi").groupBy("photo").agg(
+        F.array_sort(F.collect_set("label")).alias("labels"), F.array_sort(F.collect_list("path")).alias("paths")
+    )
+    return leaks.join(listed, "photo").select("first_path", "n_train", "n_test", "labels", "paths")
+
+
+PHOTO_SPLIT_LEAKS_SQL = """
+SELECT min(path) AS first_path,
+       CAST(count_if(split_part(path, '/', 1) = 'Train') AS BIGINT) AS n_train,
+       CAST(count_if(split_part(path, '/', 1) = 'Test') AS BIGINT) AS n_test,
+       list_sort(list(DISTINCT split_part(path, '/', 2))) AS labels, list_sort(list(path)) AS paths
+FROM photo_files WHERE octet_length(content) > 0 GROUP BY content
+HAVING (n_train > 0 AND n_test > 0) OR len(labels) > 1
+"""

@@ -8,8 +8,9 @@ pre-aggregated in every task before the shuffle.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.functions import log1p_or_null, nan_to_null, percent_label, recode, require_columns
@@ -17,7 +18,7 @@ from sparkfit.operators.groups import event_rate_by_group, missing_values_per_gr
 from sparkfit.operators.prepare import (
     apply_codes,
     apply_fills,
-    approx_median,
+    approx_medians,
     build_dictionary,
     drop_missing,
     exact_medians,
@@ -26,6 +27,7 @@ from sparkfit.operators.prepare import (
     mode_value,
     select_features,
 )
+from sparkfit.operators.ranking import rank_within
 from sparkfit.operators.split import holdout_cut
 from sparkfit.plans.common import holdout_sql
 from sparkfit.session import read_table, work_path
@@ -268,6 +270,80 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+def passenger_group_features(spark: SparkSession, root: str) -> DataFrame:
+    """Title, deck, family size, travel group size and fare per person of each current passenger.
+
+    A travel group is the current passengers with one ticket.  Groups are counted first and
+    joined back, so a ticket shared by very many passengers is never gathered in one task.
+    """
+    current = latest_passenger_records(spark, root)
+    sizes = current.groupBy("ticket").agg(F.count(F.lit(1)).alias("group_size"))
+    # the text between the first comma and the first full stop after it
+    title = F.regexp_replace(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1), r"(?U)^\s+|\s+$", "")
+    deck = F.regexp_extract("cabin", r"(?U)\S", 0)
+    return current.join(sizes, "ticket").select(
+        "passenger_id",
+        F.nullif(title, F.lit("")).alias("title"),
+        F.nullif(deck, F.lit("")).alias("deck"),
+        (F.col("sib_sp") + F.col("parch") + 1).cast("int").alias("family_size"),
+        "group_size",
+        (nan_to_null("fare") / F.col("group_size")).alias("fare_per_person"),
+    )
+
+
+PASSENGER_GROUP_FEATURES_SQL = """
+WITH c AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY recorded_at DESC) AS rn
+  FROM passengers) WHERE rn = 1)
+SELECT passenger_id,
+       nullif(trim(regexp_extract(name, '^[^,]*,([^.]*)\\.', 1)), '') AS title,
+       nullif(left(ltrim(cabin), 1), '') AS deck,
+       CAST(sib_sp + parch + 1 AS INTEGER) AS family_size,
+       count(*) OVER (PARTITION BY ticket) AS group_size,
+       CASE WHEN NOT isnan(fare) THEN fare / count(*) OVER (PARTITION BY ticket) END AS fare_per_person
+FROM c
+"""
+
+
+def passenger_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per voyage, how many seconds after recording its rows were loaded.
+
+    Percentiles are delays that occur: the one at rank ceil(p * n / 100).  Ranks come from a
+    range-partitioned sort, so the voyage with the most rows spreads over many tasks.
+    """
+    delay = F.unix_micros("loaded_at") - F.unix_micros("recorded_at")
+    rows = passengers(spark, root).select("voyage_id", delay.alias("delay"))
+    ranked = rank_within(rows, ["voyage_id"], ["delay"], size_name="size")
+
+    def seconds(micros) -> Column:
+        return micros / F.lit(1e6)
+
+    def percentile(p: int) -> Column:
+        last = F.expr(f"(size * {p} + 99) div 100") - 1
+        return seconds(F.max(F.when(F.col("rank") == last, F.col("delay")))).alias(f"p{p}_s")
+
+    return ranked.groupBy("voyage_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        seconds(F.min("delay")).alias("min_s"),
+        seconds(F.sum("delay") / F.count("delay")).alias("mean_s"),
+        percentile(50), percentile(95), percentile(99),
+        seconds(F.max("delay")).alias("max_s"),
+    )
+
+
+PASSENGER_ARRIVAL_DELAY_SQL = """
+WITH d AS (SELECT voyage_id, epoch_us(loaded_at) - epoch_us(recorded_at) AS us FROM passengers),
+r AS (SELECT *, row_number() OVER (PARTITION BY voyage_id ORDER BY us) AS rk,
+             count(*) OVER (PARTITION BY voyage_id) AS n FROM d)
+SELECT voyage_id, count(*) AS n_rows, min(us) / 1e6 AS min_s, avg(us) / 1e6 AS mean_s,
+       max(CASE WHEN rk = (50 * n + 99) // 100 THEN us END) / 1e6 AS p50_s,
+       max(CASE WHEN rk = (95 * n + 99) // 100 THEN us END) / 1e6 AS p95_s,
+       max(CASE WHEN rk = (99 * n + 99) // 100 THEN us END) / 1e6 AS p99_s,
+       max(us) / 1e6 AS max_s
+FROM r GROUP BY voyage_id
+"""
+
+
 # ---------------------------------------------------------------- cleaning
 def impute_median_age_fare(spark: SparkSession, root: str) -> DataFrame:
     """Age and fare with NULL and NaN replaced by each column's exact median."""
@@ -290,7 +366,7 @@ FROM passengers, m
 def approx_median_fill(spark: SparkSession, root: str) -> DataFrame:
     """Like impute_median_age_fare with one-pass approximate medians (rank error 0.1%)."""
     df = passengers(spark, root)
-    fills = {"age": approx_median(df, "age"), "fare": approx_median(df, "fare")}
+    fills = approx_medians(df, ["age", "fare"])
     return apply_fills(df.select("passenger_id", "recorded_at", "age", "fare"), fills)
 
 
@@ -355,8 +431,10 @@ FROM passengers
 
 
 # ---------------------------------------------------------------- model features
-def clean_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    """The seven numeric features plus label, with statistics learned on ``fit_on``.
+def clean_features(
+    df: DataFrame, fit_on: DataFrame | None = None, keys: Sequence[str] = ("passenger_id", "recorded_at")
+) -> DataFrame:
+    """``keys``, the seven numeric features and the label, with statistics learned on ``fit_on``.
 
     Age and fare gaps take the exact median, fare is then log-compressed, embarked gaps
     take the mode, and sex and embarked are replaced by dictionary codes (embarked codes
@@ -369,7 +447,7 @@ def clean_features(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     dictionary = build_dictionary(src_filled, ["sex", "embarked"])
     coded = apply_codes(filled, dictionary, {"sex": "sex_code", "embarked": "embarked_code"})
     return coded.select(
-        "passenger_id", "recorded_at", "pclass", "sex_code",
+        *keys, "pclass", "sex_code",
         "age", "sib_sp", "parch",
         log1p_or_null("fare").alias("fare"),
         "embarked_code", LABEL,
@@ -431,11 +509,7 @@ def leakfree_features(df: DataFrame) -> DataFrame:
     cut = passenger_holdout(df)
     flagged = df.withColumn("is_test", cut.is_test())
     train = flagged.where(~F.col("is_test")).drop("is_test")
-    return _with_flag(clean_features(flagged, fit_on=train), cut)
-
-
-def _with_flag(features: DataFrame, cut) -> DataFrame:
-    return features.withColumn("is_test", cut.is_test(F.col("passenger_id")))
+    return clean_features(flagged, fit_on=train).withColumn("is_test", cut.is_test())
 
 
 def leakfree_passenger_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

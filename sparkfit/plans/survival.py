@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.operators.metrics import classification_report
 from sparkfit.operators.tree import DecisionTree, decision_tree_fit, node_rules
+from sparkfit.plans.manifests import manifest_csv_scan
 from sparkfit.plans.passengers import CODED_FEATURES, LABEL, clean_features, passenger_holdout, passengers
 
 MAX_DEPTH = 8
@@ -55,6 +56,20 @@ def survival_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
     return _scored(flagged, fit(flagged))
 
 
+def manifest_survival_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """The tree's prediction for every line of the received manifest files.
+
+    Gaps are filled and texts coded with the passengers' medians, mode and dictionaries, the
+    ones the tree was trained with.  A row with a missing feature gets no prediction.
+    """
+    tree = fit(prepared(spark, root))
+    keys = ["file_id", "line_no", "passenger_id"]
+    rows = clean_features(manifest_csv_scan(spark, root), fit_on=passengers(spark, root), keys=keys)
+    values = F.array(*[F.col(f).cast("double") for f in CODED_FEATURES])
+    known = ~F.exists(values, lambda v: v.isNull())
+    return rows.select(*keys, LABEL, *CODED_FEATURES, F.when(known, tree.predict(values)).alias("prediction"))
+
+
 def importance_table(spark: SparkSession, tree: DecisionTree) -> DataFrame:
     rows = [(i + 1, f, float(v)) for i, (f, v) in enumerate(tree.importances())]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.operators.cross_validation import cross_validate_penalties
 from sparkfit.operators.metrics import classification_report, confusion_counts, scatter_summary
 from sparkfit.operators.models import LinearModel, kmeans_fit, logistic_regression_fit, logistic_scores
 from sparkfit.operators.prepare import feature_table
@@ -25,6 +26,10 @@ TERMS = [f"m{i:02d}" for i in range(N_MEASUREMENTS)]
 HOLDOUT_DEN = 4
 SEED = 42
 C = 1.0
+# Penalty strengths compared by cross-validation, and the number of folds.
+PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
+FOLDS = 5
+MALIGNANT = 0
 CLUSTERS = 2
 SCATTER_BINS = 50
 
@@ -100,6 +105,43 @@ def tumor_logistic_report(spark: SparkSession, root: str) -> DataFrame:
     return classification_report(_scored(spark, root), LABEL, "prediction", classes=[0, 1])
 
 
+def tumor_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Malignant test samples found, and false alarms raised, at each alarm threshold in percent.
+
+    A sample's risk is its probability of being malignant.  Samples are counted per whole
+    percent of risk (at most 101 rows), and the curve adds those counts up from the top.
+    """
+    percent = F.floor((1 - F.col("probability")) * 100).cast("int")
+    counts = _scored(spark, root).groupBy(percent.alias("percent")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == MALIGNANT).alias("found")
+    ).collect()
+    malignant = sum(r["found"] for r in counts)
+    rows = []
+    for threshold in range(1, 100):
+        flagged = sum(r["n"] for r in counts if r["percent"] >= threshold)
+        found = sum(r["found"] for r in counts if r["percent"] >= threshold)
+        rows.append((
+            threshold, flagged, found,
+            found / malignant if malignant else None, found / flagged if flagged else None,
+        ))
+    return spark.createDataFrame(
+        rows, "threshold_pct int, n_flagged bigint, n_found bigint, recall double, precision double"
+    )
+
+
+def tumor_penalty_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out loss and accuracy of each penalty strength over five folds of the training samples."""
+    df = samples(spark, root)
+    cut = holdout_cut(df, KEY, HOLDOUT_DEN, SEED)
+    train = complete(df).where(~cut.is_test()).withColumn("fold", (cut.hash_col() % FOLDS).cast("int"))
+    scores = cross_validate_penalties(train, F.col("measurements"), LABEL, "fold", PENALTIES)
+    best = min((s for s in scores if s[1]), key=lambda s: (s[2], s[0]), default=None)
+    return spark.createDataFrame(
+        [(*s, s is best) for s in scores],
+        "c double, n bigint, log_loss double, accuracy double, is_best boolean",
+    )
+
+
 def tumor_kmeans(spark: SparkSession, root: str):
     df = complete(samples(spark, root))
     return df, kmeans_fit(df, F.col("measurements"), CLUSTERS, seed=SEED, row_id=[F.col(KEY)])
@@ -110,6 +152,13 @@ def tumor_kmeans_k2(spark: SparkSession, root: str) -> DataFrame:
     return tumor_kmeans(spark, root)[1].table(spark)
 
 
+def tumor_cluster_assign(spark: SparkSession, root: str) -> DataFrame:
+    """sample_id, its cluster and its distance to that cluster's centre."""
+    df, model = tumor_kmeans(spark, root)
+    cluster, dist = model.assign(F.col("measurements"))
+    return df.select(KEY, cluster.alias("cluster"), dist.alias("distance"))
+
+
 def tumor_feature_scatter(spark: SparkSession, root: str) -> DataFrame:
     """Counts per 50×50 cell of measurements 0 (x) and 1 (y), by diagnosis."""
     df = samples(spark, root).select(

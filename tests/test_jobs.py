@@ -32,6 +32,10 @@ CASES = [
     (passengers.passenger_clean_features, passengers.PASSENGER_CLEAN_FEATURES_SQL),
     (passengers.passenger_holdout_split, passengers.PASSENGER_HOLDOUT_SPLIT_SQL),
     (passengers.leakfree_passenger_features, passengers.LEAKFREE_PASSENGER_FEATURES_SQL),
+    (passengers.passenger_group_features, passengers.PASSENGER_GROUP_FEATURES_SQL),
+    (passengers.passenger_arrival_delay, passengers.PASSENGER_ARRIVAL_DELAY_SQL),
+    (housing.housing_feature_profile, housing.HOUSING_FEATURE_PROFILE_SQL),
+    (images.photo_split_leaks, images.PHOTO_SPLIT_LEAKS_SQL),
     (housing.housing_holdout_split, housing.HOUSING_HOLDOUT_SPLIT_SQL),
     (tumor.tumor_feature_columns, tumor.TUMOR_FEATURE_COLUMNS_SQL),
     (tumor.tumor_holdout_split, tumor.TUMOR_HOLDOUT_SPLIT_SQL),

@@ -13,7 +13,7 @@ from sparkfit.functions import MissingColumnsError, format_percent, log1p_or_nul
 from sparkfit.operators.groups import aligned_ratio, event_rate_by_group, missing_values_per_group, value_counts
 from sparkfit.operators.prepare import (
     apply_codes,
-    approx_median,
+    approx_medians,
     build_dictionary,
     drop_missing,
     exact_median,
@@ -108,7 +108,7 @@ def test_median_of_example_and_empty(spark):
 def test_approx_median_rank_bound(spark):
     vals = [float(v) for v in range(5000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    m = approx_median(df, "x")
+    m = approx_medians(df, ["x"])["x"]
     below = sum(v < m for v in vals)
     above = sum(v > m for v in vals)
     assert m in vals and below <= 2500 + 5 and above <= 2500 + 5
