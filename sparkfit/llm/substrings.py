@@ -185,7 +185,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
     names = rows.mapInArrow(_names, "name long, n int, id long, range int")
-    unique = names.groupBy("name").agg(F.sum("n").alias("n"), F.min("id").alias("id"), F.min("range").alias("range")).where("n = 1")
+    # What differs from row to row stands together, so that the shuffled rows compress well.
+    unique = names.groupBy("name").agg(F.min("range").alias("range"), F.sum("n").alias("n"), F.min("id").alias("id")).where("n = 1")
     ranges = unique.groupBy("id").agg(F.collect_list("range").alias("ranges"))
     ranged = rows.join(ranges, "id", "left").select("id", "text", "ranges")
 
