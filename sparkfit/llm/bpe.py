@@ -22,7 +22,7 @@ from sparkfit.llm.pretokens import WORD_CLASSES, read_tokenizer, special_tokens,
 from sparkfit.llm.text import blocks, strings
 
 # Bytes of text whose distinct words are encoded together.
-ENCODE_BYTES = 32 << 20
+ENCODE_BYTES = 8 << 20
 # Documents per Arrow batch sent back to Spark.
 OUTPUT_ROWS = 1000
 
@@ -159,7 +159,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                             codes += [number.setdefault(p, len(number)) for p in split(part)[0]]
                 else:
                     codes = [number.setdefault(p, len(number)) for p in pieces]
-                texts.append(np.array(codes, np.int64))
+                texts.append(np.array(codes, np.int32))
             ids, counts = encode_words(list(number), merges)
             starts = np.cumsum(counts) - counts
             column = block.column("id").combine_chunks()
