@@ -1,8 +1,8 @@
 """Near-duplicate groups by one-permutation MinHash with optimal densification.
 
 Each document's set of word shingles is hashed once.  Hash bins keep their smallest value;
-empty bins borrow from bins drawn at random, alike for all documents.  Bands of bins give
-buckets.  A bucket proposes a star: one centre against its other members, so candidates
+each empty bin borrows from the full bin that it ranks first, in an order of its own that is
+alike for all documents.  Bands of bins give buckets.  A bucket proposes a star: one centre against its other members, so candidates
 grow with the bucket's size, not its square.  Full shingle sets confirm each link.  Members
 that the star leaves apart from its centre are then compared in bounded blocks.
 """
@@ -33,8 +33,8 @@ BLOCK_SHINGLES = 1 << 20
 COLUMNS = 2048
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BIN_STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
-# For each attempt and empty bin, the bin to borrow from.
-DONORS = (mix(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
+# For each empty bin, the rank of every bin that it may borrow from; the lowest full one lends.
+DONOR_RANKS = mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS)
 
 
 def shingles(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -55,14 +55,8 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     first = np.searchsorted(found, BIN_STARTS)
     full = first < np.append(first[1:], len(found))
     source = np.arange(BINS)
-    empty = np.flatnonzero(~full)
-    for donors in DONORS:
-        if not len(empty):
-            break
-        filled = full[donors[empty]]
-        source[empty[filled]] = donors[empty[filled]]
-        empty = empty[~filled]
-    source[empty] = np.argmax(full)
+    lenders = np.flatnonzero(full)
+    source[~full] = lenders[DONOR_RANKS[~full][:, lenders].argmin(axis=1)]
     values = found[first[source]].reshape(BANDS, BINS_PER_BAND)
     keys = np.arange(BANDS, dtype=np.uint64)
     for i in range(BINS_PER_BAND):

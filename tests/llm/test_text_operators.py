@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,15 @@ def test_near_duplicates_that_resemble_each_other_but_no_centre(spark, monkeypat
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_short_texts_with_most_shingles_in_common_share_a_bucket():
+    draw = np.random.default_rng(5)
+    lost = 0
+    for _ in range(10_000):
+        found = draw.integers(0, 1 << 63, 5, np.uint64) * np.uint64(2)
+        lost += not (near_duplicates.band_keys(np.sort(found)) == near_duplicates.band_keys(np.sort(found[:4]))).any()
+    assert lost <= 1
+
+
 def test_tokens_equal_the_library(docs, rows):
     from tokenizers import Tokenizer
 
