@@ -21,6 +21,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Length of an account number by its country code.
+IBAN_LENGTHS = {
+    code: length
+    for length, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
 SOCIAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # Kinds in the order in which spans are listed.
@@ -72,6 +83,24 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass the mod-97 check, whatever words or numbers stand around them.
+
+    A match may run on into the next words, so each word end in it is tried, the longest
+    number first.  Where the country is known, only its length counts.
+    """
+    at = 0
+    while match := IBAN.search(text, at):
+        at = match.start() + 1
+        words = match[0].split(" ")
+        for n in range(len(words), 0, -1):
+            account = "".join(words[:n])
+            if 15 <= len(account) <= 34 and len(account) == IBAN_LENGTHS.get(account[:2], len(account)) and mod_97(account):
+                at = match.start() + len(" ".join(words[:n]))
+                yield match.start(), at
+                break
+
+
 def _matches(pattern: re.Pattern, check: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     def find(text: str) -> Iterator[tuple[int, int]]:
         return (m.span() for m in pattern.finditer(text) if check(m[0]))
@@ -84,7 +113,7 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "ip": _matches(IP, lambda s: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in s.split("."))),
     "card": _matches(CARD, lambda s: len(s) <= 37 and 16 <= len(d := _digits(s)) <= 19 and luhn(d)),
     "phone": _matches(PHONE, lambda s: 8 <= len(_digits(s)) <= 15),
-    "iban": _matches(IBAN, lambda s: len(a := s.replace(" ", "")) <= 34 and mod_97(a)),
+    "iban": ibans,
     "social": _matches(SOCIAL, lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000"),
 }
 

@@ -155,6 +155,21 @@ def test_personal_data(spark):
     assert "[CARD]" in masked[1] and "4111" not in masked[1] and masked[2] is None and masked[3] == ""
 
 
+def test_account_numbers_beside_other_words():
+    # Specimen account numbers in sentences made up for this test.
+    one, other = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for text, expected in {
+        f"{one} BIC COBADEFFXXX": [one],
+        f"{one} EUR 500": [one],
+        f"{other} EUR 500 BIS 31 MAI": [other],
+        f"REF AB12 {one} {other} {one}": [one, other, one],
+        f"{one}0 EUR 500": [],
+        f"{one[:-1]}1 EUR 500": [],
+    }.items():
+        assert [text[start:end] for kind, start, end, _ in pii.find_spans(text) if kind == "iban"] == expected
+    assert pii.mask(f"pay {one} EUR 500") == "pay [IBAN] EUR 500"
+
+
 def test_benchmark_passages(spark):
     draw = random.Random(3)
     text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
