@@ -30,8 +30,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 MAX_TRAINING_ROWS = 1_500
-# Lines of one document that the fit reads; decoding always reads all.
-MAX_TRAINING_LINES = 30
+# The fit cuts longer documents into several sequences of so many lines.
+SEQUENCE_LINES = 30
 FIT_STEPS = 100
 
 
@@ -51,7 +51,7 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
 
 
-def line_features(text: bytes, limit: int | None = None) -> tuple[np.ndarray, list[int]]:
+def line_features(text: bytes) -> tuple[np.ndarray, list[int]]:
     """A row of features for each line with a word, and the lines' word counts."""
     rows, sizes, seen = [], [], set()
     for line in text.split(b"\n"):
@@ -75,8 +75,6 @@ def line_features(text: bytes, limit: int | None = None) -> tuple[np.ndarray, li
         ))
         sizes.append(n)
         seen.add(line)
-        if limit and len(rows) >= limit:
-            break
     return np.array(rows, np.float64).reshape(-1, 8), sizes
 
 
@@ -89,16 +87,19 @@ class LineModel:
 
 
 def fit_crf(documents: list[np.ndarray], labels: list[int]) -> LineModel:
-    """Fit by gradient ascent on the mean log-likelihood of whole label sequences."""
-    longest = max(map(len, documents))
-    x = np.zeros((len(documents), longest, documents[0].shape[1]))
-    for i, rows in enumerate(documents):
+    """Fit by gradient ascent on the mean log-likelihood of the documents' label sequences."""
+    y = np.array(labels)
+    # Both classes weigh the same, however rare bad documents are, and so do documents of a class.
+    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) / [len(rows) for rows in documents]
+    pieces = [(i, rows[k : k + SEQUENCE_LINES]) for i, rows in enumerate(documents) for k in range(0, len(rows), SEQUENCE_LINES)]
+    of = [i for i, _ in pieces]
+    y, share = y[of], share[of]
+    size = np.array([len(rows) for _, rows in pieces])
+    longest = size.max()
+    x = np.zeros((len(pieces), longest, documents[0].shape[1]))
+    for i, (_, rows) in enumerate(pieces):
         x[i, : len(rows)] = rows
-    size = np.array([len(rows) for rows in documents])
     there = np.arange(longest) < size[:, None]
-    y = np.array(labels)
-    # Both classes weigh the same, however rare bad documents are.
-    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())) / size
     w, t = np.zeros(x.shape[2]), np.zeros((2, 2))
     first, second = [np.zeros_like(w), np.zeros_like(t)], [np.zeros_like(w), np.zeros_like(t)]
     for step in range(1, FIT_STEPS + 1):
@@ -135,13 +136,13 @@ ALL_CONTENT = LineModel(np.array([1.0] + [0.0] * 7), np.zeros((2, 2)))
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LineModel:
     """Fit the line labeller on at most ``max_rows`` documents labelled by ``quality`` 0 or 1.
 
-    Only numbers reach the driver: at most ``MAX_TRAINING_LINES`` feature rows a document.
+    Only numbers reach the driver: a row of features for each line of these documents.
     Without documents of both kinds, every line counts as content.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            rows = [line_features(text, MAX_TRAINING_LINES)[0].tobytes() for text in raw(block, "text")]
+            rows = [line_features(text)[0].tobytes() for text in raw(block, "text")]
             yield pa.RecordBatch.from_arrays(
                 [block.column("id").combine_chunks(), block.column("label").combine_chunks(), pa.array(rows, pa.binary())],
                 ["id", "label", "features"],

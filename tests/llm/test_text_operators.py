@@ -202,6 +202,16 @@ def test_classifiers_learn_planted_signals(spark):
     assert all(lines[r[0]].kept == r[3] and sites[r[0]].kept == r[3] for r in unseen)
 
 
+def test_line_labeller_learns_from_late_lines(spark):
+    plain = "\n".join(f"A plain sentence with the number {i} in words." for i in range(40))
+    noise = "\n".join(f"### BUY {i} NOW $$$ !!!" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{plain}\n{noise if i % 2 else plain}") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    model = line_rules.fit(docs, labels)
+    assert line_rules.content_share(noise.encode(), model) < 0.1
+    assert line_rules.content_share(plain.encode(), model) > 0.9
+
+
 def test_line_counts():
     text = b"a b c a b c\n\nx # y\nx # y\n \n"
     assert line_rules.text_counts(text) == (12, 12, 2, 1, 12)
