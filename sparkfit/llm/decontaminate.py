@@ -5,11 +5,13 @@ q-grams with the text, and these lie within k of one diagonal (text position min
 position).  Bands of diagonals that overlap by half therefore lose no match: regions that
 share enough q-grams in one band are verified by a banded alignment.
 
-Upper-case ASCII letters and lower-case ones are equal, and so are all ASCII white spaces.
+Short passages count only as exact copies between word ends.  Upper-case ASCII letters and
+lower-case ones are equal, and so are all ASCII white spaces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,12 @@ from sparkfit.llm.text import raw
 Q = 10
 # Edits allowed for each byte of a passage.
 EDIT_SHARE = 0.06
-# Passages shorter than this can't be told from chance.
+# Edited copies of passages shorter than this can't be told from chance, only exact ones.
 MIN_BYTES = 40
+# Nor can exact copies of short passages with fewer words than this.
+MIN_WORDS = 5
+# Kana and Chinese characters count as words, since no spaces part the words there.
+WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\u3040-\u30ff\u3400-\u9fff]+")
 TABLE_BITS = 20
 # Bytes of passages that one pass over the documents searches for.
 PASS_BYTES = 8 << 20
@@ -40,19 +46,31 @@ def gram_hashes(text: bytes) -> np.ndarray:
     return (head * np.uint64(0x9E3779B97F4A7C15)) ^ ((tail + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F))
 
 
+def searchable(passage: bytes) -> bool:
+    """Whether a passage is long enough to be told from chance."""
+    return len(passage) >= MIN_BYTES or len(passage) >= Q and len(WORD.findall(passage.decode())) >= MIN_WORDS
+
+
+def cuts_word(text: bytes, at: int) -> bool:
+    """Whether a position between two characters lies inside a word."""
+    around = text[max(0, at - 4) : at].decode(errors="ignore")[-1:] + text[at : at + 4].decode(errors="ignore")[:1]
+    word = WORD.match(around)
+    return word is not None and word.end() == 2
+
+
 class Passages:
     """Passages with an index from q-gram hash to (passage, position)."""
 
     def __init__(self, items: list[tuple[int, str]]):
         folded = [(i, text.encode().translate(FOLD).strip()) for i, text in items]
-        self.items = [(i, text) for i, text in folded if len(text) >= MIN_BYTES]
+        self.items = [(i, text) for i, text in folded if searchable(text)]
         hashes = [gram_hashes(text) for _, text in self.items]
         sizes = np.array([len(h) for h in hashes], np.int64)
         order = np.argsort(every := np.concatenate([np.zeros(0, np.uint64), *hashes]), kind="stable")
         self.hashes = every[order]
         self.item = np.repeat(np.arange(len(sizes)), sizes)[order]
         self.position = (np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
-        self.edits = np.array([int(len(text) * EDIT_SHARE) for _, text in self.items], np.int64)
+        self.edits = np.array([int(len(text) * EDIT_SHARE) if len(text) >= MIN_BYTES else 0 for _, text in self.items], np.int64)
         self.needed = sizes - self.edits * Q
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
@@ -81,7 +99,7 @@ class Passages:
             name, passage = self.items[i]
             first = b * width - (1 << 20)
             match = align(passage, text, first, first + 2 * width, int(self.edits[i]))
-            if match:
+            if match and (len(passage) >= MIN_BYTES or not (cuts_word(text, match[0]) or cuts_word(text, match[1]))):
                 start, end, edits = match
                 place = (i, end // len(passage))
                 near = next((p for p in (place, (i, place[1] - 1), (i, place[1] + 1)) if p in found and abs(found[p][2] - end) < len(passage) // 2), place)
@@ -143,7 +161,7 @@ def find_passages(
 
     Columns: ``id_col``, ``item_col``, start and end (UTF-8 bytes) and edits.  Documents
     without a match, null and empty texts give no row; repeated rows give repeated matches.
-    Null and very short passages are left out.
+    Null passages are left out, and those too short to be told from chance.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -183,6 +183,21 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 3, 4}
 
 
+def test_short_benchmark_passages():
+    passages = decontaminate.Passages([(1, "What is the capital city of Oz?"), (2, "a man of the sea"), (3, "Who was it?"), (4, "日本の首都はどこですか")])
+    for text, expected in {
+        "quiz: WHAT is the\ncapital city of Oz? Emerald City": [1],
+        "what is the capital town of oz?": [],
+        "He was a man of the sea.": [2],
+        "a man of the seaside, asea man of the sea": [],
+        "a man of the seaside or a man of the sea": [2],
+        "who was it?": [],
+        "問題:日本の首都はどこですか。": [4],
+        "": [],
+    }.items():
+        assert [m[0] for m in passages.find(text.encode().translate(decontaminate.FOLD))] == expected
+
+
 def test_classifiers_learn_planted_signals(spark):
     draw = random.Random(5)
     plain = [f"word{i}" for i in range(300)]
