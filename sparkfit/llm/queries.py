@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfit.llm import bpe, decontaminate, hilbert, line_rules, near_duplicates, pii, site_quality
-from sparkfit.llm import substrings, token_counts, toxicity
+from sparkfit.llm import bpe, decontaminate, hilbert, language_model, line_rules, near_duplicates, pii, site_quality
+from sparkfit.llm import substrings, token_counts, toxicity, whitening
 from sparkfit.session import read_table
 
 N_SHARDS = 24
@@ -108,3 +108,18 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[of_kind(kind) for kind in pii.BASE_KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model that a seventh of them never trained."""
+    docs = read_table(spark, root, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score(docs, language_model.fit(docs.where(~unseen)))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", unseen.alias("held_out"), *columns)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight leading components, scaled to unit variance."""
+    whitened = whitening.whiten(read_table(spark, root, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
