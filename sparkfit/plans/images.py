@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions import one_hot
-from sparkfit.operators.images import augment_images, convert_to_png, model_inputs, stem_collisions
+from sparkfit.operators.images import augment_images, convert_photos_to_png, convert_to_png, model_inputs, stem_collisions
 from sparkfit.operators.prepare import BROADCAST_DICTIONARY_ROWS
 from sparkfit.operators.ranking import rank_within
 from sparkfit.operators.split import class_holdout_split, epoch_batches
 from sparkfit.session import read_table, work_path
+from sparkfit.sources.photos import decode_photos
+from sparkfit.sources.staging import remove_staging, staging_folder
 from sparkfit.sources.images import decode_all, decoded_images, folder_index, path_parts, unreadable_files
 
 TRAIN, TEST = "Train", "Test"
@@ -65,9 +67,64 @@ def image_stem_collisions(spark: SparkSession, root: str) -> DataFrame:
 def image_png_conversion(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the PNG copy of the collection under ``out``/png and return its manifest."""
     out = out or work_path(spark, "image_png_conversion")
-    manifest = convert_to_png(image_files(spark, root), out + "/png")
-    manifest.write.mode("overwrite").parquet(out + "/manifest")
-    return spark.read.parquet(out + "/manifest")
+    return convert_to_png(image_files(spark, root), out + "/png", out + "/log")
+
+
+def photo_png_conversion(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the PNG copy of the JPEG photos under ``out``/png and return its manifest."""
+    out = out or work_path(spark, "photo_png_conversion")
+    return convert_photos_to_png(read_table(spark, root, "photo_files"), out + "/png", out + "/log")
+
+
+def photo_dataset_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Label and split the JPEG photos, leaving out unreadable files, copies and contradictions.
+
+    Files with equal bytes are one photo, kept under its smallest path unless its labels
+    differ.  Per label the first fifth of the kept training files is for validation.  The
+    kept photos are written to ``out``/photos with label and subset; the result lists
+    every file with its status.
+    """
+    out = out or work_path(spark, "photo_dataset_build")
+    files, landing = read_table(spark, root, "photo_files"), staging_folder(out + "/photos")
+    parts = path_parts()
+    decoded = decode_photos(files, landing).where("readable").select("path")
+    named = files.select("path", parts["split"].alias("split"), parts["label"].alias("label"), F.sha2("content", 256).alias("photo"))
+    named.join(decoded.withColumn("readable", F.lit(True)), "path", "left").write.parquet(out + "/log")
+    remove_staging(landing)
+    log = spark.read.parquet(out + "/log")
+
+    readable = log.where("readable")
+    photos = readable.groupBy("photo").agg(F.min("path").alias("first"), (F.min("label") != F.max("label")).alias("differs"))
+    kept = readable.join(photos.where(~F.col("differs")).select(F.col("first").alias("path")), "path", "left_semi")
+    train = class_holdout_split(kept.where(F.col("split") != TEST).select("path", "label"), "label", "path", VALIDATION_DEN)
+    subsets = train.select("path", "subset").unionByName(kept.where(F.col("split") == TEST).select("path", F.lit("test").alias("subset")))
+    subsets.write.parquet(out + "/subsets")
+    subsets = spark.read.parquet(out + "/subsets")
+    chosen = files.join(subsets, "path").select("path", parts["label"].alias("label"), "subset", "content")
+    chosen.write.partitionBy("subset").parquet(out + "/photos")
+
+    # Photos with contradictory labels are listed by photo; the rest needs no group at all.
+    conflicts = photos.where("differs").select("photo", "differs")
+    status = (
+        F.when(F.col("readable").isNull(), "unreadable").when(F.col("differs"), "conflict")
+        .when(F.col("subset").isNotNull(), "kept").otherwise("copy")
+    )
+    return log.join(subsets, "path", "left").join(conflicts, "photo", "left").select("path", "label", status.alias("status"), "subset")
+
+
+PHOTO_DATASET_SQL = """
+WITH readable AS (
+    SELECT path, split_part(path, '/', 1) AS split, split_part(path, '/', 2) AS label, content FROM photo_files
+    WHERE octet_length(content) > 3 AND starts_with(hex(content), 'FFD8FF') AND ends_with(hex(content), 'FFD9')),
+photos AS (SELECT *, min(path) OVER p AS first, min(label) OVER p <> max(label) OVER p AS differs FROM readable
+           WINDOW p AS (PARTITION BY content)),
+kept AS (SELECT path, split, row_number() OVER l AS place, count(*) OVER (PARTITION BY label, split = 'Test') AS n
+         FROM photos WHERE path = first AND NOT differs WINDOW l AS (PARTITION BY label, split = 'Test' ORDER BY path))
+SELECT f.path, split_part(f.path, '/', 2) AS label,
+       CASE WHEN p.path IS NULL THEN 'unreadable' WHEN differs THEN 'conflict' WHEN k.path IS NULL THEN 'copy' ELSE 'kept' END AS status,
+       CASE WHEN k.split = 'Test' THEN 'test' WHEN place <= n // 5 THEN 'validation' WHEN k.path IS NOT NULL THEN 'training' END AS subset
+FROM photo_files f LEFT JOIN photos p ON p.path = f.path LEFT JOIN kept k ON k.path = f.path
+"""
 
 
 def image_class_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
+from sparkfit.sources.csv_records import csv_records
 from sparkfit.sources.manifests import NUMBER, to_integer
 
 # Field texts read as missing in CSV files.
@@ -15,20 +16,19 @@ CSV_MISSING = ["", "NA"]
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files with a header line, double-quoted fields and ``""`` as a quote.
 
-    Without ``schema`` every column is read as text, missing tokens become NULL, and each
-    column is then given the narrowest of integer, double or text that all its values
-    fit, decided by one aggregation over the data (not by the first rows).
+    A line break inside quotes belongs to its field.  Empty fields and ``NA`` are missing.
+    All files have the first one's header.  Without ``schema`` each column is given the
+    narrowest of integer, double or text that all its values fit, decided by one
+    aggregation over the data (not by the first rows).
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"') \
-        .option("multiLine", False).option("mode", "PERMISSIVE")
+    names = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
+    fields = csv_records(spark, path)
     if schema is not None:
-        return reader.option("nullValue", "NA").schema(schema).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    cleaned = raw.select(*[
-        F.when(~F.col(f"`{c}`").isin(CSV_MISSING), F.col(f"`{c}`")).alias(c)
-        if isinstance(raw.schema[c].dataType, StringType) else F.col(f"`{c}`")
-        for c in raw.columns
-    ])
+        types = StructType.fromDDL(schema)
+        value = [F.get("fields", F.lit(i)) for i in range(len(types))]
+        return fields.select(*[F.when(~v.isin(CSV_MISSING), v).cast(t.dataType).alias(t.name) for v, t in zip(value, types)])
+    value = [F.get("fields", F.lit(i)) for i in range(len(names))]
+    cleaned = fields.select(*[F.when(~v.isin(CSV_MISSING), v).alias(name) for v, name in zip(value, names)])
     checks = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")

@@ -2,36 +2,39 @@
 
 import csv
 import os
+import random
 import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from sparkfit.session import image_batches
-from sparkfit.operators.images import convert_to_png, resize_bilinear, resize_nearest, stem_collisions, warp
+from sparkfit.operators.images import convert_photos_to_png, convert_to_png, resize_bilinear, resize_nearest, stem_collisions, warp
+from sparkfit.sources.files import csv_scan, image_folder_scan
 from sparkfit.sources.images import decode_all, folder_index
 from sparkfit.sources.manifests import MANIFEST_COLUMNS, header_check, parse_manifests
 from sparkfit.sources.png import NotAnImage, decode_png, encode_png
-
-# Made-up manifest files for the test: reordered headers, a byte-order mark, spaces after
-# commas in a header, CRLF line ends, quoted names, NA and empty values, a short line,
-# a line with an extra field, an open quote, a blank line and a non-integral class.
+from sparkfit.sources.staging import StagedFiles, publish, put_all, staging_folder
+
+# Made-up manifest files for the test, one line for each parsing case.
+HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+MADE_UP_LINES = [
+    '101,1,2,"comma, and ""quotes""",female,7.5,2,2,T-1,12,D1 D2,Q',
+    "102,0,1,nothing quoted,male,,0,3,T-2,0,,C",
+    "",  # blank
+    "103,0",  # cut short
+    "104,NA,1,one field more,f,8,0,0,T-4,5,,Q,tail",
+    '105,1,1,"never closed,m,8,0,0,T-5,5,,Q',
+    "106,1,1.5,half a class,m,8,0,0,T-6,5,,Q",
+]
 FILES = [
-    (1, "a.csv",
-     "\ufeffPassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\r\n"
-     '1,0,3,"Quillby, Mr. Tarn ""Wick""",male,41,1,0,ZX/9 70001,3.75,,S\r\n'
-     "2,1,1,Ostrava,female,19.0,1,0,QQ 90002,64.5,Z9,C\r\n"
-     "\r\n"
-     "3,1,3,Short,female\r\n"
-     "4,NA,2,Extra,male,30,0,0,111,10,,S,X\r\n"
-     '5,1,2,"Open quote,female,30,0,0,111,10,,S\r\n'
-     "6,1,2.5,Half,male,30,0,0,111,10,,S"),
-    (2, "b.csv",
-     "Name, Sex, PassengerId, Pclass, Age, SibSp, Parch, Ticket, Fare, Embarked\n"
-     '" Spaced ",male,7,3,NA,0,0,T1,NA,Q\n'
-     "Zoë,f,8,1,0.92,1,2,T2,0,s \n"),
+    (1, "crlf-and-byte-order-mark.csv", "\ufeff" + "\r\n".join([HEADER, *MADE_UP_LINES])),
+    (2, "other-order.csv", "Embarked, Fare, Ticket, Parch, SibSp, Age, Pclass, PassengerId, Sex, Name\n"
+                           'C,NA,T-7,1,1,NA,1,107,female," edge spaces "\n'
+                           "q ,0.5,T-8,0,0,0.25,3,108,m,Żółw\n"),
 ]
 
 
@@ -159,6 +162,50 @@ def test_resizes():
     assert np.allclose(warp(img.astype(float), ident), img[:, ::-1])
 
 
+def files_under(folder):
+    return [os.path.relpath(os.path.join(d, f), folder) for d, _, names in os.walk(folder) for f in names]
+
+
+def test_staged_files_of_a_failed_attempt_vanish(spark, scratch):
+    target, folder = str(scratch / "out"), staging_folder(str(scratch / "out"))
+    batch = pa.RecordBatch.from_pydict({"name": ["aa/1", "aa/2"], "content": [b"one", b"two"]})
+
+    def stops_midway():
+        yield batch.slice(0, 1)
+        raise OSError("disk lost")
+
+    with pytest.raises(OSError):
+        list(put_all(folder)(stops_midway()))
+    with StagedFiles(folder).store.open_output_stream(f"{folder}/attempts/killed") as half:
+        half.write(b"o")  # what a killed task leaves
+    assert not os.path.exists(target)
+    list(put_all(folder)([batch]))  # the task's next attempt
+    chosen = spark.createDataFrame([("aa/1", "x/1.txt")], "name string, dst string")
+    assert publish(chosen, folder, target) == 1
+    assert files_under(scratch) == ["out/x/1.txt"] and (scratch / "out/x/1.txt").read_bytes() == b"one"
+
+    again = staging_folder(target)  # into a target that exists
+    list(put_all(again)([pa.RecordBatch.from_pydict({"name": ["aa/1", "aa/2"], "content": [b"new", b"two"]})]))
+    publish(spark.createDataFrame([("aa/1", "x/1.txt"), ("aa/2", "y.txt")], "name string, dst string"), again, target)
+    assert sorted(files_under(scratch)) == ["out/x/1.txt", "out/y.txt"] and (scratch / "out/x/1.txt").read_bytes() == b"new"
+
+
+def test_photos_cut_short_are_unreadable(spark, smallest, scratch):
+    photos = spark.read.parquet(f"{smallest}/photo_files.parquet").where("length > 0").limit(3).collect()
+    rows = [(f"Train/a b/{i}.jpg", p.content) for i, p in enumerate(photos)]
+    rows += [("Train/a b/cut.jpg", photos[0].content[:-40]), ("Train/a b/0.JPG", b"no photo"), ("Test/c/0.jpeg", b""), ("Test/c/1", None)]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    manifest = {r.src: r for r in convert_photos_to_png(files, str(scratch / "out"), str(scratch / "log")).collect()}
+    written = [r for r in manifest.values() if r.status == "written"]
+    assert sorted(r.src for r in written) == [r[0] for r in rows[:3]]
+    assert {r.status for r in manifest.values() if r not in written} == {"unreadable"} and len(manifest) == len(rows)
+    for r in written:
+        pixels = decode_png((scratch / "out" / r.dst).read_bytes())
+        assert pixels.shape == (r.height, r.width, 3)
+        assert np.allclose(pixels.mean(axis=(0, 1))[::-1], (r.mean_red, r.mean_green, r.mean_blue))
+    assert sorted(files_under(scratch / "out")) == sorted(r.dst for r in written) and sorted(os.listdir(scratch)) == ["log", "out"]
+
+
 def test_conversion_settles_collisions_and_skips_unreadable(spark, scratch):
     rng = np.random.default_rng(3)
     a = rng.integers(0, 256, (5, 6, 3)).astype(np.uint8)
@@ -171,15 +218,16 @@ def test_conversion_settles_collisions_and_skips_unreadable(spark, scratch):
         ("Test/a+b/empty.png", b""),
     ]
     files = spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary")
-    man = {r["src"]: r for r in convert_to_png(files, str(scratch), partitions=3).collect()}
+    man = {r["src"]: r for r in convert_to_png(files, f"file://{scratch}/out", str(scratch / "log")).collect()}
     assert man["Train/cat one/x.jpg"]["status"] == "written"
     assert man["Train/cat one/x.jpg"]["dst"] == "Train_png/cat one/x.png"
     assert man["Train/cat one/x.png"]["status"] == "collision" and man["Train/cat one/x.png"]["dst"] is None
     assert man["Train/cat one/y.JPG"]["status"] == "unreadable"
     assert man["Test/a+b/empty.png"]["status"] == "unreadable"
-    written = sorted(os.path.relpath(os.path.join(d, f), scratch) for d, _, fs in os.walk(scratch) for f in fs)
+    written = sorted(files_under(scratch / "out"))
+    assert sorted(os.listdir(scratch)) == ["log", "out"]
     assert written == ["Test_png/a+b/z.png", "Train_png/cat one/x.png"]
-    assert np.array_equal(decode_png(open(scratch / "Train_png/cat one/x.png", "rb").read()), a[:, :, ::-1])
+    assert np.array_equal(decode_png(open(scratch / "out/Train_png/cat one/x.png", "rb").read()), a[:, :, ::-1])
     col = stem_collisions(files).collect()
     assert [(r["stem"], r["n_files"], r["kept_path"]) for r in col] == [("x", 2, "Train/cat one/x.jpg")]
     idx = {r["path"]: r for r in folder_index(files).collect()}
@@ -189,34 +237,43 @@ def test_conversion_settles_collisions_and_skips_unreadable(spark, scratch):
     assert sum(dec.values()) == 3
 
 
-def test_csv_scan_quotes_missing_and_types(spark, scratch):
-    from sparkfit.sources.files import csv_scan
-
-    # made-up passenger rows for the test
-    text = (
-        "PassengerId,Survived,Name,Age,Fare,Cabin\n"
-        '1,0,"Quillby, Mr. Tarn ""Wick""",41,3.75,\n'
-        "2,1,Ostrava,NA,64.5,Z9\n"
-        "3,1,Lumerre,57,9.125,NA\n"
-    )
-    (scratch / "m.csv").write_text(text)
-    df = csv_scan(spark, str(scratch / "m.csv"))
-    types = dict(df.dtypes)
-    assert types["PassengerId"] == "bigint" and types["Age"] == "bigint" and types["Fare"] == "double"
-    assert types["Name"] == "string" and types["Cabin"] == "string"
-    rows = sorted(df.collect(), key=lambda r: r["PassengerId"])
-    assert rows[0]["Name"] == 'Quillby, Mr. Tarn "Wick"' and rows[0]["Cabin"] is None
-    assert rows[1]["Age"] is None and rows[2]["Cabin"] is None
+def test_csv_scan_types_and_missing_values(spark, scratch):
+    # Columns made up for the test, named for what they hold.
+    lines = ["whole,broken,mixed,quoted,gap", '1,0.5,1,"a, ""b""",', "2,3,x,plain,NA", "", "-3,,2,NA,9"]
+    (scratch / "m.csv").write_text("\n".join(lines))
+    frame = csv_scan(spark, str(scratch / "m.csv"))
+    assert dict(frame.dtypes) == {"whole": "bigint", "broken": "double", "mixed": "string", "quoted": "string", "gap": "bigint"}
+    rows = sorted(map(tuple, frame.collect()))
+    assert rows == [(-3, None, "2", None, 9), (1, 0.5, "1", 'a, "b"', None), (2, 3.0, "x", "plain", None)]
+
+
+@pytest.mark.parametrize("block", [64, 700, 1 << 20])
+def test_csv_records_with_line_breaks_equal_pandas(spark, scratch, block):
+    draw = random.Random(block)
+    texts = ["plain", "a\nb", "x\r\ny\n", '"', 'say ""\n""', ",", "\n" * 40, " edge ", "back\\slash", "é\u2028ü", "\r", "long\n" * 60]
+    for name in ("a.csv", "b.csv"):
+        with open(scratch / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(["key", "text", "other\nname"])
+            writer.writerows([f"{name}{i}", draw.choice(texts), draw.choice(texts)] for i in range(80))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        frame = csv_scan(spark, str(scratch))
+        got = sorted(map(tuple, frame.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    read = [pd.read_csv(scratch / name, keep_default_na=False, lineterminator="\n") for name in ("a.csv", "b.csv")]
+    assert frame.columns == list(read[0].columns)
+    assert got == sorted(map(tuple, pd.concat(read).to_numpy().tolist()))
 
 
 def test_folder_scan_reads_converted_collection(spark, scratch):
-    from sparkfit.sources.files import image_folder_scan
-
     rng = np.random.default_rng(8)
     imgs = {f"Train/a b+c/i{k}.png": rng.integers(0, 256, (3 + k, 4, 3)).astype(np.uint8) for k in range(3)}
     rows = [(p, len(encode_png(v)), encode_png(v)) for p, v in imgs.items()]
     files = spark.createDataFrame(rows, "path string, length bigint, content binary")
-    convert_to_png(files, str(scratch / "out")).collect()
+    convert_to_png(files, str(scratch / "out"), str(scratch / "log"))
     scanned = image_folder_scan(spark, str(scratch / "out"))
     got = {r["path"]: decode_png(r["content"]) for r in decode_all(scanned).where("readable").select("path").join(
         scanned, "path").collect()}
@@ -233,7 +290,7 @@ def test_image_jobs_bound_batches_without_changing_the_session(spark, scratch):
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
     files = spark.createDataFrame([("Training/a/x.png", bytearray(b"no image"))], "path string, content binary")
-    assert convert_to_png(files, str(scratch)).first()["status"] == "unreadable"
+    assert convert_to_png(files, str(scratch / "out"), str(scratch / "log")).first()["status"] == "unreadable"
     assert spark.conf.get(key) == before
 
 
