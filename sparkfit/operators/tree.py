@@ -1,16 +1,15 @@
 """Exact entropy decision tree for a binary label, grown level by level on Spark.
 
-Each level is one job over the training rows.  Every row is routed to its current
-node by a column expression built from the splits found so far, its features are
-exploded, and a grouped count per (node, feature, value) gives the class counts of each
-distinct value; Spark combines these inside every map task, so the shuffle carries
-distinct values rather than rows.  Cumulative counts along each (node, feature) in value
-order give the exact class counts on both sides of every threshold midway between two
-adjacent distinct values, and the split with the largest entropy decrease wins.  Only
-the chosen splits, at most 2^depth per level, reach the driver.
-
-A (node, feature) group holds that feature's distinct values inside the node, so its
-size is bounded by the feature's value domain, not by the row count.
+Each level is one job over the rows that may still be split, which carry their node along.
+Their features are exploded, and a grouped count per (node, feature, value) gives the class
+counts of each distinct value; Spark combines these inside every map task, so the shuffle
+carries distinct values rather than rows.
+
+Every feature's range is cut into bins once, at approximate quantiles.  Counts are summed
+in value order inside each bin and raised by the totals of the bins below, so no task holds
+all values of a feature, and still every threshold midway between two adjacent distinct
+values gets the exact class counts on both sides.  The split with the largest entropy
+decrease wins.  Only the chosen splits, at most 2^depth per level, reach the driver.
 """
 
 from __future__ import annotations
@@ -148,17 +147,19 @@ def decision_tree_fit(
     cond = F.col(label).isNotNull()
     for f in feats:
         cond = cond & F.col(f).isNotNull()
-    base = df.where(cond).select(
+    rows = df.where(cond).select(
+        F.lit(0).alias("node"),
         F.array(*[F.col(f).cast("double") for f in feats]).alias("x"),
         F.col(label).cast("int").alias("y"),
     ).persist()
+    held = [rows]
     try:
         tree = DecisionTree(feats)
-        root = base.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("k")).first()
+        root = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("k")).first()
         if not root["n"]:
             raise ValueError("no training rows")
         tree.nodes[0] = TreeNode(0, None, None, 0, int(root["n"]), int(root["k"]))
-        frontier = [0]
+        bins, frontier = _value_bins(rows, len(feats)), [0]
         for depth in range(max_depth):
             active = [
                 i for i in frontier
@@ -166,7 +167,9 @@ def decision_tree_fit(
             ]
             if not active:
                 break
-            splits = _best_splits(base, tree, active, len(feats))
+            splits = _best_splits(rows.where(F.col("node").isin(active)), bins)
+            while len(held) > 1:  # this level's rows are in memory now
+                held.pop(0).unpersist()
             frontier = []
             for s in splits:
                 node = tree.nodes[s["node"]]
@@ -179,34 +182,71 @@ def decision_tree_fit(
                     node.n_rows - int(s["nl"]), node.n_pos - int(s["kl"]),
                 )
                 frontier += [left_id, right_id]
+            rows = _moved_down(rows, tree, depth).persist()
+            held.append(rows)
         return tree
     finally:
-        base.unpersist()
+        for frame in held:
+            frame.unpersist()
+
+
+# Pieces into which a feature's values are cut for summing.
+VALUE_BINS = 64
+
 
+def _value_bins(rows: DataFrame, n_features: int) -> Column:
+    """Bin borders of every feature, as an array of arrays; equal borders are merged."""
+    shares = [i / VALUE_BINS for i in range(1, VALUE_BINS)]
+    borders = rows.agg(*[F.percentile_approx(F.col("x")[i], shares) for i in range(n_features)]).first()
+    return F.array(*[F.array(*[F.lit(float(v)) for v in sorted(set(b))]) for b in borders])
 
-def _best_splits(base: DataFrame, tree: DecisionTree, active: list[int], n_features: int) -> list:
-    node = tree.leaf_id(F.col("x")).alias("node")
-    rows = base.select(node, "x", "y").where(F.col("node").isin(active))
-    counts = (
-        rows.select("node", "y", F.posexplode("x").alias("f", "v"))
-        .groupBy("node", "f", "v")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("k"))
+
+def _moved_down(rows: DataFrame, tree: DecisionTree, depth: int) -> DataFrame:
+    """Rows of the nodes split at this depth, each now in its child node."""
+    first = (1 << depth) - 1  # the lowest node id of this depth
+    features, thresholds = [None] * (first + 1), [None] * (first + 1)
+    for node in tree.nodes.values():
+        if node.depth == depth and node.feature is not None:
+            features[node.node_id - first], thresholds[node.node_id - first] = node.feature, node.threshold
+    place = F.col("node") - first
+    feature = F.get(F.array(*[F.lit(f).cast("int") for f in features]), place)
+    threshold = F.get(F.array(*[F.lit(t).cast("double") for t in thresholds]), place)
+    side = F.when(F.get("x", feature) <= threshold, 1).otherwise(2)
+    return rows.where(feature.isNotNull()).select((F.col("node") * 2 + side).alias("node"), "x", "y")
+
+
+def _best_splits(rows: DataFrame, bins: Column) -> list:
+    """The best threshold of every node that has one: node, f, thr, nl, kl."""
+    counts = rows.select("node", "y", F.posexplode("x").alias("f", "v")).groupBy("node", "f", "v").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("k")
+    )
+    counts = counts.withColumn("bin", F.size(F.filter(F.get(bins, F.col("f")), lambda border: border < F.col("v"))))
+    keys = ["node", "f", "bin"]
+    # Totals of the bins below, of the whole node, and the next bin's first value: at most
+    # VALUE_BINS rows for each node and feature, so they can be sent to all tasks.
+    below = Window.partitionBy("node", "f").orderBy("bin")
+    before, whole = below.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("node", "f")
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.min("v").alias("v")).select(
+        *keys,
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_below"),
+        F.coalesce(F.sum("k").over(before), F.lit(0)).alias("k_below"),
+        F.sum("n").over(whole).alias("all_n"),
+        F.sum("k").over(whole).alias("all_k"),
+        F.lead("v").over(below).alias("next_bin_v"),
     )
-    ordered = Window.partitionBy("node", "f").orderBy("v")
-    whole = Window.partitionBy("node", "f")
+    ordered = Window.partitionBy(*keys).orderBy("v")
     cand = (
-        counts.withColumn("nl", F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("kl", F.sum("k").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next_v", F.lead("v").over(ordered))
-        .withColumn("N", F.sum("n").over(whole))
-        .withColumn("K", F.sum("k").over(whole))
+        counts.join(F.broadcast(totals), keys)
+        .withColumn("nl", F.col("n_below") + F.sum("n").over(ordered))
+        .withColumn("kl", F.col("k_below") + F.sum("k").over(ordered))
+        .withColumn("next_v", F.coalesce(F.lead("v").over(ordered), "next_bin_v"))
         .where(F.col("next_v").isNotNull())
     )
-    nr, kr = F.col("N") - F.col("nl"), F.col("K") - F.col("kl")
+    nr, kr = F.col("all_n") - F.col("nl"), F.col("all_k") - F.col("kl")
     gain = (
-        _entropy_col(F.col("N"), F.col("K"))
-        - F.col("nl") / F.col("N") * _entropy_col(F.col("nl"), F.col("kl"))
-        - nr / F.col("N") * _entropy_col(nr, kr)
+        _entropy_col(F.col("all_n"), F.col("all_k"))
+        - F.col("nl") / F.col("all_n") * _entropy_col(F.col("nl"), F.col("kl"))
+        - nr / F.col("all_n") * _entropy_col(nr, kr)
     )
     cand = cand.select(
         "node", "f", ((F.col("v") + F.col("next_v")) / 2).alias("thr"), "nl", "kl", gain.alias("gain")

@@ -23,7 +23,9 @@ from sparkfit.operators.models import (
     logistic_scores,
     nearest_centre,
 )
-from sparkfit.operators.tree import decision_tree_fit, entropy
+from sparkfit.operators import tree as tree_module
+from sparkfit.operators.tree import decision_tree_fit, entropy, node_rules
+from sparkfit.plans.survival import nodes_table
 
 
 def _frame(spark, x, y):
@@ -122,6 +124,31 @@ def test_tree_splits_are_exact_and_stop_by_the_rules(spark):
         assert leaf.feature is None and r["p"] == leaf.prediction
 
 
+def test_tree_sums_in_bins_equal_sums_at_once(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(500, 2)).round(2), rng.integers(0, 2, 500)
+    frame = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)], "a double, b double, y int")
+    in_bins = decision_tree_fit(frame, ["a", "b"], "y", max_depth=5)
+    monkeypatch.setattr(tree_module, "VALUE_BINS", 2)
+    assert in_bins.nodes == decision_tree_fit(frame, ["a", "b"], "y", max_depth=5).nodes
+
+
+def test_node_report_follows_the_tree(spark):
+    # Made-up rows: class 1 exactly when a > 1 and b <= 5.
+    rows = [(float(a), float(b), int(a > 1 and b <= 5)) for a in range(4) for b in range(0, 12, 2) for _ in range(2)]
+    tree = decision_tree_fit(spark.createDataFrame(rows, "a double, b double, y int"), ["a", "b"], "y")
+    report = {r["node_id"]: r for r in nodes_table(spark, tree, 1).collect()}
+    assert set(report) == {0, 1, 2}
+    rules = node_rules(tree)
+    leaves = {rules[i]: n.prediction for i, n in tree.nodes.items() if n.feature is None}
+    first, second = tree.features[tree.nodes[0].feature], {"a": "b", "b": "a"}[tree.features[tree.nodes[0].feature]]
+    cuts = {"a": "1.5000", "b": "5.0000"}
+    assert sum(leaves.values()) == 1 and len(leaves) == 3
+    winner = next(rule for rule, prediction in leaves.items() if prediction)
+    sides = {"a": ">", "b": "<="}
+    assert winner == f"{first} {sides[first]} {cuts[first]} AND {second} {sides[second]} {cuts[second]}"
+
+
 def test_regression_metrics_constant_label(spark):
     exact = spark.createDataFrame([(2.0, 2.0), (2.0, 2.0)], "y double, p double")
     off = spark.createDataFrame([(2.0, 2.0), (2.0, 3.0)], "y double, p double")
