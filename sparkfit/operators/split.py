@@ -107,19 +107,39 @@ def class_holdout_split(
     ).drop("_rank", "_size")
 
 
+# Passes of the shuffle below; each may swap every row with another one.
+SHUFFLE_PASSES = 40
+
+
+def shuffled_place(place: Column, size: Column, seed: int, epoch: Column) -> Column:
+    """Where a permutation drawn for (seed, epoch) puts row number ``place`` of ``size`` rows.
+
+    Each pass pairs the places that add up to a drawn number and swaps a pair if a hash of
+    it says so.  Both rows of a pair decide alike, so every place is taken exactly once,
+    without sorting or looking at other rows.
+    """
+
+    def swap(at: Column, number: Column) -> Column:
+        partner = F.pmod(F.xxhash64(F.lit(seed), epoch, number), size) - at
+        partner = F.when(partner < 0, partner + size).otherwise(partner)
+        pair = F.xxhash64(F.lit(seed), epoch, number, F.greatest(at, partner), F.lit("swap"))
+        return F.when(pair % 2 == 0, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_PASSES)), place.cast("bigint"), swap)
+
+
 def epoch_batches(
     df: DataFrame, key: str, epochs: int, batch_size: int = 32, seed: int = 42,
 ) -> DataFrame:
     """Per epoch, a permutation of the rows cut into batches; the last may be short.
 
-    The order within an epoch sorts rows by xxhash64(seed, epoch, key) then key, so it
-    changes every epoch and depends on nothing but those three values.  Returns
+    Rows are numbered once, in the order of ``key``; each epoch's order is computed from
+    that number, so it depends on nothing but the keys, the seed and the epoch.  Returns
     ``key, epoch, position, batch``.
     """
-    per_epoch = df.select(key, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
-    per_epoch = per_epoch.withColumn("_o", F.xxhash64(F.lit(seed), F.col("epoch"), F.col(key)))
-    ranked = rank_within(per_epoch, ["epoch"], ["_o", key], rank_name="position")
-    return ranked.select(
-        key, "epoch", F.col("position").cast("bigint"),
-        F.floor(F.col("position") / batch_size).cast("bigint").alias("batch"),
+    ranked = rank_within(df.select(key), [], [key], rank_name="_place", size_name="_size")
+    per_epoch = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    place = shuffled_place(F.col("_place"), F.col("_size"), seed, F.col("epoch"))
+    return per_epoch.select(key, "epoch", place.alias("position")).withColumn(
+        "batch", F.floor(F.col("position") / batch_size).cast("bigint")
     )

@@ -45,41 +45,31 @@ def _chunks(data: bytes):
             return
 
 
-def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    p = a.astype(np.int16) + b - c
-    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
-    return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c)).astype(np.uint8)
-
-
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the row filters along diagonals.
+
+    A pixel needs those to its left, above and above left, which lie on the two diagonals
+    before its own; so all pixels of one diagonal are computed at once.
+    """
     buf = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for r in range(height):
-        kind, line = buf[r, 0], buf[r, 1:]
-        if kind == 0:
-            cur = line.copy()
-        elif kind == 2:
-            cur = line + prev
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
-        elif kind in (3, 4):
-            cur = line.copy()
-            left = np.zeros(bpp, dtype=np.uint8)
-            up_left = np.zeros(bpp, dtype=np.uint8)
-            for i in range(0, stride, bpp):
-                up = prev[i:i + bpp]
-                if kind == 3:
-                    pred = ((left.astype(np.uint16) + up) // 2).astype(np.uint8)
-                else:
-                    pred = _paeth(left, up, up_left)
-                cur[i:i + bpp] = line[i:i + bpp] + pred
-                left, up_left = cur[i:i + bpp], up
-        else:
-            raise NotAnImage("unknown filter")
-        out[r] = cur
-        prev = cur
-    return out
+    kinds, width = buf[:, 0], stride // bpp
+    if kinds.max(initial=0) > 4:
+        raise NotAnImage("unknown filter")
+    lines = buf[:, 1:].reshape(height, width, bpp).astype(np.int16)
+    # done[t + 2, r + 1] is the pixel of row r on diagonal t = r + column; the borders stay 0.
+    done = np.zeros((height + width + 1, height + 1, bpp), np.int16)
+    for t in range(height + width - 1):
+        rows = np.arange(max(0, t - width + 1), min(height, t + 1))
+        first, last = rows[0], rows[-1] + 1
+        left, up, corner = done[t + 1, first + 1 : last + 1], done[t + 1, first:last], done[t, first:last]
+        guess = left + up - corner
+        off_left, off_up, off_corner = abs(guess - left), abs(guess - up), abs(guess - corner)
+        nearest = np.where((off_left <= off_up) & (off_left <= off_corner), left, np.where(off_up <= off_corner, up, corner))
+        kind = kinds[first:last, None]
+        added = np.choose(kind, (0, left, up, (left + up) >> 1, nearest))
+        done[t + 2, first + 1 : last + 1] = (lines[rows, t - rows] + added) & 255
+    r, c = np.ogrid[:height, :width]
+    return done[r + c + 2, r + 1].astype(np.uint8).reshape(height, stride)
 
 
 def decode_png(data: bytes) -> np.ndarray:

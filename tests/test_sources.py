@@ -4,6 +4,7 @@ import csv
 import os
 import random
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -131,6 +132,13 @@ def test_png_decode_every_filter(filters):
     assert np.array_equal(got, rgb[:, :, ::-1])
 
 
+def test_large_png_decodes_quickly():
+    rgb = np.random.default_rng(1).integers(0, 256, (1000, 1000, 3))
+    data, start = _png(rgb, 2, filters=(4,)), time.process_time()
+    assert np.array_equal(decode_png(data), rgb[:, :, ::-1])
+    assert time.process_time() - start < 3  # about half a second; a loop over pixels takes tens
+
+
 def test_png_grey_alpha_palette_and_round_trip():
     rng = np.random.default_rng(9)
     grey = rng.integers(0, 256, (4, 6, 1))

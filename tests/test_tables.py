@@ -24,7 +24,7 @@ from sparkfit.operators.prepare import (
     select_features,
 )
 from sparkfit.operators.ranking import rank_within
-from sparkfit.operators.split import class_holdout_split, epoch_batches, holdout_cut
+from sparkfit.operators.split import class_holdout_split, epoch_batches, holdout_cut, shuffled_place
 
 
 def test_event_rate_by_group_drops_nulls_and_reports_zero(spark):
@@ -183,6 +183,17 @@ def test_class_holdout_takes_first_fifth_by_name(spark):
     assert all(got[f"q{i}"] == "training" for i in range(4))
 
 
+@pytest.mark.parametrize("n", [1, 2, 7, 1000])
+def test_shuffle_takes_every_place_once(spark, n):
+    rows = spark.range(n).select("id", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("epoch"))
+    got = rows.select("id", "epoch", shuffled_place(F.col("id"), F.lit(n), 5, F.col("epoch")).alias("to")).collect()
+    orders = [[r.to for r in sorted(got) if r.epoch == e] for e in (1, 2, 3)]
+    assert all(sorted(order) == list(range(n)) for order in orders)
+    if n == 1000:  # neighbours are torn apart, and few rows stay where they were
+        assert all(sum(abs(a - b) for a, b in zip(o, o[1:])) / n > 250 for o in orders)
+        assert all(sum(a == b for a, b in zip(o, p)) < 15 for o, p in [orders[:2], orders[1:], (orders[0], range(n))])
+
+
 def test_epoch_batches_laws(spark):
     n = 70
     df = spark.createDataFrame([(f"f{i}",) for i in range(n)], "path string")
