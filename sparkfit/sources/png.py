@@ -46,15 +46,23 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
-    """Undo the row filters along diagonals.
+    """Undo the row filters, row by row or along diagonals.
 
-    A pixel needs those to its left, above and above left, which lie on the two diagonals
-    before its own; so all pixels of one diagonal are computed at once.
+    Filters 3 and 4 need the pixels to the left, above and above left.  Those lie on the two
+    diagonals before a pixel's own, so all pixels of one diagonal are computed at once.
     """
     buf = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
     kinds, width = buf[:, 0], stride // bpp
     if kinds.max(initial=0) > 4:
         raise NotAnImage("unknown filter")
+    if kinds.max(initial=0) < 3:
+        out = np.zeros((height + 1, stride), np.uint8)
+        for r, kind in enumerate(kinds):
+            line = buf[r, 1:]
+            if kind == 1:
+                line = np.cumsum(line.reshape(width, bpp), axis=0, dtype=np.uint8).reshape(-1)
+            out[r + 1] = line + out[r] if kind == 2 else line
+        return out[1:]
     lines = buf[:, 1:].reshape(height, width, bpp).astype(np.int16)
     # done[t + 2, r + 1] is the pixel of row r on diagonal t = r + column; the borders stay 0.
     done = np.zeros((height + width + 1, height + 1, bpp), np.int16)
