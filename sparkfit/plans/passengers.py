@@ -275,13 +275,14 @@ def passenger_group_features(spark: SparkSession, root: str) -> DataFrame:
 
     A travel group is the current passengers with one ticket.  Groups are counted first and
     joined back, so a ticket shared by very many passengers is never gathered in one task.
+    Passengers without a ticket form one group.
     """
     current = latest_passenger_records(spark, root)
-    sizes = current.groupBy("ticket").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = current.groupBy(F.col("ticket").alias("shared")).agg(F.count(F.lit(1)).alias("group_size"))
     # the text between the first comma and the first full stop after it
     title = F.regexp_replace(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1), r"(?U)^\s+|\s+$", "")
     deck = F.regexp_extract("cabin", r"(?U)\S", 0)
-    return current.join(sizes, "ticket").select(
+    return current.join(sizes, current.ticket.eqNullSafe(F.col("shared"))).select(
         "passenger_id",
         F.nullif(title, F.lit("")).alias("title"),
         F.nullif(deck, F.lit("")).alias("deck"),

@@ -24,6 +24,7 @@ from sparkfit.operators.prepare import (
     select_features,
 )
 from sparkfit.operators.ranking import rank_within
+from sparkfit.plans.passengers import passenger_group_features
 from sparkfit.operators.split import class_holdout_split, epoch_batches, holdout_cut, shuffled_place
 
 
@@ -243,3 +244,11 @@ def test_missing_groups_and_imputers_and_feature_table(spark):
     arr = spark.createDataFrame([(1, [1.5, None, 3.0], 0), (2, [4.0], 1)], "id int, m array<double>, t int")
     out = feature_table(arr, "m", ["a", "b", "c"], keep=["id"], target="t").orderBy("id").collect()
     assert [tuple(r) for r in out] == [(1, 1.5, None, 3.0, 0), (2, 4.0, None, None, 1)]
+
+
+def test_passengers_without_a_ticket_keep_their_row(spark, scratch):
+    columns = "passenger_id bigint, recorded_at bigint, ticket string, name string, cabin string, sib_sp int, parch int, fare double"
+    rows = [(i, 1, None if i < 2 else "T", "A, B. C", None, 0, 0, 6.0) for i in range(5)]
+    spark.createDataFrame(rows, columns).write.parquet(str(scratch / "passengers.parquet"))
+    got = {r.passenger_id: (r.group_size, r.fare_per_person) for r in passenger_group_features(spark, str(scratch)).collect()}
+    assert got == {0: (2, 3.0), 1: (2, 3.0), 2: (3, 2.0), 3: (3, 2.0), 4: (3, 2.0)}
