@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.pretokens import WORD_CLASSES, read_tokenizer, special_tokens, splitter
-from sparkfit.llm.text import blocks, strings
+from sparkfit.llm.text import blocks, id_field, strings
 
 # Bytes of text whose distinct words are encoded together.
 ENCODE_BYTES = 8 << 20
@@ -167,8 +167,8 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                 part = texts[first : first + OUTPUT_ROWS]
                 yield _batch(column.slice(first, len(part)), part, ids, starts, counts, names)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "id long, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(encode, f"{id_field(docs, id_col)}, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)
 
 
 def _batch(column, texts, ids, starts, counts, names) -> pa.RecordBatch:

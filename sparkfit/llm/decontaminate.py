@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from sparkfit.llm.text import raw
+from sparkfit.llm.text import id_field, map_rows, raw
 
 Q = 10
 # Edits allowed for each byte of a passage.
@@ -33,6 +34,8 @@ WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\u3040-\u30ff\u3400-\u9fff]
 TABLE_BITS = 20
 # Bytes of passages that one pass over the documents searches for.
 PASS_BYTES = 8 << 20
+# Text positions, and pairings of equal q-grams, that are looked at together.
+PIECE = 1 << 20
 FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 
 
@@ -75,30 +78,52 @@ class Passages:
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
 
+    def bands(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals (passage << 40 | band) and the number of q-grams they share.
+
+        A line of dashes pairs each of its q-grams with every one of a passage's own ruler
+        line, so pairings are counted ``PIECE`` at a time and only the counts are kept.
+        """
+        keys, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for start in range(0, max(0, len(text) - Q + 1), PIECE):
+            grams = gram_hashes(text[start : start + PIECE + Q - 1])
+            at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
+            if len(text) <= PIECE and len(at) < self.needed.min(initial=1 << 40):
+                break
+            low = np.searchsorted(self.hashes, grams[at])
+            count = np.searchsorted(self.hashes, grams[at], side="right") - low
+            ends = np.cumsum(count)
+            cuts = np.searchsorted(ends, np.arange(PIECE, ends[-1] if len(ends) else 0, PIECE))
+            for piece in np.split(np.arange(len(at)), cuts):
+                n = count[piece]
+                posting = np.repeat(low[piece] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                item, diagonal = self.item[posting], start + np.repeat(at[piece], n) - self.position[posting]
+                band = (diagonal + (1 << 20)) // (2 * self.edits[item] + 1)
+                # Each q-gram counts in its band and in the one before, which overlaps it by half.
+                new, times = np.unique(np.concatenate([(item << 40) + band, (item << 40) + band - 1]), return_counts=True)
+                if not len(keys):
+                    keys, shared = new, times
+                elif len(new):
+                    keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                    shared = np.bincount(where, np.concatenate([shared, times])).astype(np.int64)
+        return keys, shared
+
     def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
         """Matches in a folded text: passage id, start, end and edits; the best of each region."""
-        grams = gram_hashes(text)
-        at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
-        if len(at) < self.needed.min(initial=1 << 40):
-            return []
-        low = np.searchsorted(self.hashes, grams[at])
-        count = np.searchsorted(self.hashes, grams[at], side="right") - low
-        total = int(count.sum())
-        posting = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(total)
-        item, diagonal = self.item[posting], np.repeat(at, count) - self.position[posting]
-        half = 2 * self.edits[item] + 1
-        base = diagonal + (1 << 20)
-        band = base // half
-        # Each q-gram counts in its band and in the one before, which overlaps it by half.
-        keys = np.concatenate([(item << 40) + band, (item << 40) + band - 1])
-        keys, shared = np.unique(keys, return_counts=True)
+        keys, shared = self.bands(text)
         found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        refused: set[tuple[int, bytes]] = set()  # stretches already aligned in vain, as ruler lines repeat
         for key in keys[shared >= np.maximum(1, self.needed[keys >> 40])].tolist():
             i, b = key >> 40, key & ((1 << 40) - 1)
             width = 2 * int(self.edits[i]) + 1
             name, passage = self.items[i]
             first = b * width - (1 << 20)
+            stretch = i, text[max(0, first) : max(0, first + 2 * width + len(passage) + 1)]
+            if stretch in refused:
+                continue
             match = align(passage, text, first, first + 2 * width, int(self.edits[i]))
+            if match is None and len(refused) < PIECE >> 8:
+                refused.add(stretch)
             if match and (len(passage) >= MIN_BYTES or not (cuts_word(text, match[0]) or cuts_word(text, match[1]))):
                 start, end, edits = match
                 place = (i, end // len(passage))
@@ -140,18 +165,21 @@ def align(passage: bytes, text: bytes, first: int, last: int, edits: int) -> tup
     return max(0, first + int(origin[slot])), min(len(text), first + len(passage) + slot), int(cost[slot])
 
 
-def passage_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[list[tuple[int, str]]]:
-    """The stated passages in blocks of bounded size, each searched for in one pass."""
-    blocks: list[list[tuple[int, str]]] = [[]]
+def passage_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
+    """The stated passages in blocks of bounded size, each searched for in one pass.
+
+    Passages stream through the driver, which holds one block at a time.
+    """
+    block: list[tuple[int, str]] = []
     size = 0
-    rows = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
+    rows = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     for row in rows.distinct().orderBy("id", "text").toLocalIterator():
         size += len(row.text)
-        if size > PASS_BYTES and blocks[-1]:
-            blocks.append([])
-            size = len(row.text)
-        blocks[-1].append((row.id, row.text))
-    return blocks
+        if size > PASS_BYTES and block:
+            yield block
+            block, size = [], len(row.text)
+        block.append((row.id, row.text))
+    yield block
 
 
 def find_passages(
@@ -164,7 +192,9 @@ def find_passages(
     Null passages are left out, and those too short to be told from chance.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    item_type = benchmark.schema[item_col].dataType
+    item_kind = to_arrow_type(item_type)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None
     for block in passage_blocks(benchmark, item_col, "text"):
         shared = spark.sparkContext.broadcast(block)  # at most PASS_BYTES, or one passage
@@ -176,18 +206,21 @@ def find_passages(
                 matches = [(i, *m) for i, text in zip(ids, raw(batch, "text")) for m in passages.find(text.translate(FOLD))]
                 columns = list(zip(*matches)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()])],
+                    [pa.array(c, t) for c, t in zip(columns, [batch.schema.field("id").type, item_kind, *[pa.int32()] * 3])],
                     ["id", "item", "start", "end", "edits"],
                 )
 
-        part = rows.mapInArrow(search, "id long, item long, start int, end int, edits int")
+        part = rows.mapInArrow(search, f"{id_field(docs, id_col)}, item {item_type.simpleString()}, start int, end int, edits int")
         found = part if found is None else found.unionByName(part)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    at, schema = docs.columns.index(text_col), docs.schema
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Each row is judged by its text alone; null texts hold nothing and stay.
+    """
+    at = docs.columns.index(text_col)
     for block in passage_blocks(benchmark, item_col, "text"):
         shared = docs.sparkSession.sparkContext.broadcast(block)  # at most PASS_BYTES, or one passage
 
@@ -197,5 +230,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                 texts = raw(pa.record_batch([batch.column(at)], ["text"]), "text")
                 yield batch.filter(pa.array([not passages.find(text.translate(FOLD)) for text in texts], pa.bool_()))
 
-        docs = docs.mapInArrow(keep, schema)
+        docs = map_rows(docs, keep)
     return docs

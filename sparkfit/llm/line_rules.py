@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.samples import labelled_sample
-from sparkfit.llm.text import blocks, raw
+from sparkfit.llm.text import blocks, id_field, map_rows, raw
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
@@ -208,13 +208,16 @@ def assess(docs: DataFrame, model: LineModel, id_col: str = "doc_id", text_col:
                 ["id", *NAMES, "base_failed", "content_share", "kept"],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, " + ", ".join(f"{n} long" for n in NAMES) + ", base_failed boolean, content_share double, kept boolean"
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = f"{id_field(docs, id_col)}, " + ", ".join(f"{n} long" for n in NAMES) + ", base_failed boolean, content_share double, kept boolean"
     return rows.mapInArrow(judge, schema).withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFrame:
-    """The documents that pass the rules, with all their columns."""
+    """The documents that pass the rules, with all their columns.
+
+    Each row is judged by its text alone; a null text is an empty one, which fails.
+    """
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,4 +228,4 @@ def keep_good(docs: DataFrame, model: LineModel, text_col: str = "text") -> Data
                 verdicts.append(not base_failed(counts[0], counts[4]) and content_share(text, model) >= MIN_CONTENT_SHARE)
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_rows(docs, keep)

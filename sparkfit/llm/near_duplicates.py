@@ -9,6 +9,7 @@ that the star leaves apart from its centre are then compared in bounded blocks.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.llm.text import blocks, mix, raw, word_hashes
+from sparkfit.llm.text import blocks, mix, number_id, raw, word_hashes
 from sparkfit.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -206,6 +207,7 @@ def components(links: DataFrame) -> DataFrame:
 def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
     """Near-duplicate groups: columns ``id_col``, n_shingles and component_id.
 
+    Ids are whole numbers.
     Words are separated by ASCII white space; upper-case ASCII letters equal lower-case
     ones.  ``component_id`` is the smallest id reachable over links.  Null texts and texts
     without words have no shingles and are linked with nothing.  Rows that repeat an id
@@ -251,7 +253,27 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    groups = group(docs, id_col, text_col)
-    lost = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    return docs.join(lost, id_col, "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, with all its columns.
+
+    Of different ids the smallest stays.  Rows without an id, and ids that aren't numbers,
+    go by a hash instead.  Of rows that repeat an id, one stays for each different text.
+    Null texts and texts without words are near-duplicates of nothing, so all of them stay.
+    """
+    number = F.coalesce(number_id(docs, id_col), F.xxhash64(text_col))
+    named = docs.select(number.alias("id"), F.col(text_col).alias("text"))
+    lost = group(named, "id", "text").where("component_id != id").select(F.col("id").alias("lost")).distinct()
+    kept = docs.join(lost, number == F.col("lost"), "left_anti")
+
+    # What is left of repeated ids: only these rows are shuffled with their texts.
+    repeated = saved(named.groupBy("id").count().where("count > 1").select(F.col("id").alias("again")))
+    if repeated.isEmpty():
+        return kept
+    lower = F.translate(text_col, string.ascii_uppercase, string.ascii_lowercase)
+    plain = F.trim(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " "))
+    several = kept.join(repeated, number == F.col("again"), "left_semi")
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    several = several.select("*", number.alias("number"), F.sha2(plain, 256).alias("digest"), (F.coalesce(plain, F.lit("")) == "").alias("blank"))
+    several = several.toDF(*names, "number", "digest", "blank")
+    one = several.where("blank").unionByName(several.where("not blank").dropDuplicates(["number", "digest"]))
+    alone = kept.join(repeated, number == F.col("again"), "left_anti")
+    return alone.union(one.select(*names).toDF(*docs.columns))

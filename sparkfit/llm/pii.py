@@ -1,11 +1,13 @@
-"""Personal data in texts: patterns propose spans, checks confirm them, context scores them.
+"""Personal data and secrets in texts: patterns propose spans, checks confirm them, context scores them.
 
 Positions are code points, with the end exclusive.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.llm.text import blocks, strings
+from sparkfit.llm.text import blocks, id_field, map_rows, strings
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -33,12 +35,14 @@ IBAN_LENGTHS = {
     for code in codes.split()
 }
 SOCIAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+SECRET = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+PASSWORD = re.compile(r"""(?i)(?:pass(?:word|wd|phrase)|pwd|secret|token|key)["']?\s{0,3}[:=]\s{0,3}(["'])([^"'\s]{8,}+)\1""")
 
 # Kinds in the order in which spans are listed.
-KINDS = ("email", "ip", "card", "phone", "iban", "social")
+KINDS = ("email", "ip", "card", "phone", "iban", "social", "secret")
 BASE_KINDS = KINDS[:4]
 # What a match that passes its check scores before its surroundings are read.
-BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "social": 0.4}
+BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "social": 0.4, "secret": 0.4}
 # Words nearby that make a kind likelier.
 CONTEXT = {
     "email": ("mail", "contact", "write"),
@@ -47,6 +51,7 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile", "fax"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "social": ("ssn", "social", "security"),
+    "secret": ("token", "key", "secret", "password", "passwd", "passphrase", "pwd", "bearer", "auth", "credentials"),
 }
 # Words nearby that speak against personal data.
 AGAINST = ("example", "version", "sample", "order", "isbn")
@@ -101,6 +106,23 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
                 break
 
 
+def looks_random(text: str) -> bool:
+    """Whether a string mixes letters and digits as generated keys do and names don't."""
+    turns = len(re.findall("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])", text))
+    shares = [n / len(text) for n in Counter(text).values()]
+    return turns >= max(2, len(text) / 16) and -sum(p * math.log2(p) for p in shares) >= 3
+
+
+def secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Generated keys and tokens, and quoted passwords that hold a letter and another character."""
+    found = {m.span() for m in SECRET.finditer(text) if looks_random(m[0])}
+    for match in PASSWORD.finditer(text):
+        inside = any(match.start(2) < end and start < match.end(2) for start, end in found)
+        if not inside and re.search("[A-Za-z]", match[2]) and re.search("[^A-Za-z]", match[2]):
+            found.add(match.span(2))
+    yield from sorted(found)
+
+
 def _matches(pattern: re.Pattern, check: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     def find(text: str) -> Iterator[tuple[int, int]]:
         return (m.span() for m in pattern.finditer(text) if check(m[0]))
@@ -115,6 +137,7 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "phone": _matches(PHONE, lambda s: 8 <= len(_digits(s)) <= 15),
     "iban": ibans,
     "social": _matches(SOCIAL, lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000"),
+    "secret": secrets,
 }
 
 
@@ -157,8 +180,8 @@ def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             spans = [[dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t)] for t in strings(block, "text")]
             yield pa.RecordBatch.from_arrays([block.column("id").combine_chunks(), pa.array(spans, SPAN_TYPE)], ["id", "spans"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, spans array<struct<kind: string, start: int, end: int, score: double>>"
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = f"{id_field(docs, id_col)}, spans array<struct<kind: string, start: int, end: int, score: double>>"
     return rows.mapInArrow(find, schema).withColumnRenamed("id", id_col)
 
 
@@ -173,23 +196,21 @@ def mask(text: str) -> str:
 
 
 def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:
-    """Mask personal data in ``text_col``; all other columns and all rows stay.
+    """Mask personal data and secrets in ``text_col``; all other columns and all rows stay.
 
     ``length_col`` names a column that holds the text's length in code points, to be kept
     right.  Null texts stay null.
     """
-    columns = docs.columns
+    at = docs.columns.index(text_col)
+    counted = docs.columns.index(length_col) if length_col else None
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = columns.index(text_col)
-            texts = pa.array([None if t is None else mask(t) for t in batch.column(at).to_pylist()], batch.schema.types[at])
-            arrays = [*batch.columns]
-            arrays[at] = texts
-            if length_col:
-                k = columns.index(length_col)
-                changed = pc.fill_null(pc.not_equal(texts, batch.column(at)), False)
-                arrays[k] = pc.if_else(changed, pc.utf8_length(texts).cast(batch.schema.types[k]), batch.column(k))
+            arrays, kinds = [*batch.columns], batch.schema.types
+            arrays[at] = pa.array([None if t is None else mask(t) for t in batch.column(at).to_pylist()], kinds[at])
+            if counted is not None:
+                changed = pc.fill_null(pc.not_equal(arrays[at], batch.column(at)), False)
+                arrays[counted] = pc.if_else(changed, pc.utf8_length(arrays[at]).cast(kinds[counted]), batch.column(counted))
             yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
-    return docs.mapInArrow(apply, docs.schema)
+    return map_rows(docs, apply)

@@ -106,7 +106,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))
     return found.select(
-        "doc_id", *[of_kind(kind) for kind in pii.BASE_KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id", *[of_kind(kind) for kind in pii.BASE_KINDS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: F.round(s["score"], 2)).alias("scores"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.samples import labelled_sample
-from sparkfit.llm.text import blocks, raw
+from sparkfit.llm.text import blocks, id_field, raw
 from sparkfit.session import ensure_checkpoint_dir
 
 MAX_TRAINING_ROWS = 10_000
@@ -116,8 +116,8 @@ def assess(
         return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), key(site).alias("site"), key(path).alias("path"), F.col(text_col).alias("text"))
-    rows = rows.mapInArrow(judge, "id long, site string, path string, evidence double").checkpoint()
+    rows = docs.select(F.col(id_col).alias("id"), key(site).alias("site"), key(path).alias("path"), F.col(text_col).alias("text"))
+    rows = rows.mapInArrow(judge, f"{id_field(docs, id_col)}, site string, path string, evidence double").checkpoint()
 
     paths = rows.groupBy("site", "path").agg(
         F.count("*").alias("n"), F.sum("evidence").alias("good"), F.sum(F.col("evidence") ** 2).alias("squares")

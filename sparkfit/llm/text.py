@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 # Bytes of text that one block of documents holds; a longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
@@ -60,3 +63,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = values ^ (values >> np.uint64(32))
     values = values * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Apply a function that keeps all columns; it must find them by position.
+
+    Columns may have any names, also names with dots, which ``mapInArrow`` alone rejects.
+    """
+    plain = StructType([StructField(f"c{i}", field.dataType) for i, field in enumerate(rows.schema)])
+    return rows.toDF(*plain.names).mapInArrow(function, plain).toDF(*rows.columns)
+
+
+def number_id(rows: DataFrame, id_col: str) -> Column:
+    """The id as a number; ids of other types are hashed."""
+    is_number = isinstance(rows.schema[id_col].dataType, NumericType)
+    return F.col(id_col).cast("long") if is_number else F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
+
+
+def id_field(rows: DataFrame, id_col: str) -> str:
+    """The field ``id`` of an operator's result, of the same type as the rows' own id."""
+    return f"id {rows.schema[id_col].dataType.simpleString()}"

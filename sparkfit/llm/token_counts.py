@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.pretokens import BYTE_LEVEL_CLASSES, read_tokenizer, splitter
-from sparkfit.llm.text import blocks, strings
+from sparkfit.llm.text import blocks, id_field, strings
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,5 +62,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 ["id", "n_bytes", "n_tokens"],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(count, "id long, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(count, f"{id_field(docs, id_col)}, n_bytes long, n_tokens long").withColumnRenamed("id", id_col)

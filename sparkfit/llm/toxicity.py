@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.samples import labelled_sample
-from sparkfit.llm.text import blocks, mix, raw, word_hashes
+from sparkfit.llm.text import blocks, id_field, mix, raw, word_hashes
 
 HASH_BITS = 20
 MAX_TRAINING_ROWS = 12_000
@@ -105,5 +105,5 @@ def score(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: s
                 scores.append(1 / (1 + np.exp(-np.clip(total, -35, 35))))
             yield pa.RecordBatch.from_arrays([block.column("id").combine_chunks(), pa.array(scores, pa.float64())], ["id", "score"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(apply, "id long, score double").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(apply, f"{id_field(docs, id_col)}, score double").withColumnRenamed("id", id_col)
