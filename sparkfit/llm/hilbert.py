@@ -8,6 +8,7 @@ readers that filter on any of the columns can skip most files.
 from __future__ import annotations
 
 from functools import reduce
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +20,27 @@ BITS = 4
 PARTS = 256
 
 
-def sortable(name: str, column: Column, kind) -> Column:
-    """A number ordered as the column: of a string, its first six bytes; null sorts first."""
-    if isinstance(kind, StringType):
-        column = F.conv(F.rpad(F.substring(F.hex(column), 1, 12), 12, "0"), 16, 10)
+def sortable(name: str, column: Column, shared: int | None) -> Column:
+    """A number ordered as the column; null sorts first.
+
+    ``shared`` is None for a number.  For a string it is how many bytes all values start
+    with alike: the six bytes after those count.
+    """
+    if shared is not None:
+        column = F.conv(F.rpad(F.substring(F.hex(column), 2 * shared + 1, 12), 12, "0"), 16, 10)
     return F.coalesce(column.cast("double"), F.lit(-1.0)).alias(name)
 
 
+def shared_starts(docs: DataFrame, names: list[str]) -> dict[str, int]:
+    """Bytes that all values of a string column have in common at their start, as web addresses do."""
+    texts = [name for name in names if isinstance(docs.schema[name].dataType, StringType)]
+    if not texts:
+        return {}
+    filled = [F.nullif(F.col(name), F.lit("")) for name in texts]
+    ends = docs.agg(*[f(column) for column in filled for f in (F.min, F.max)]).first()
+    return {name: len(commonprefix([(ends[2 * i + k] or "").encode() for k in (0, 1)])) for i, name in enumerate(texts)}
+
+
 def hilbert_index(cells: list[Column]) -> Column:
     """Position on the Hilbert curve of a point with ``BITS`` bits in each coordinate."""
     n = len(cells)
@@ -74,8 +89,8 @@ def shard(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = F.octet_length(text).cast("long") + 8
-    kinds = docs.schema
-    keys = [sortable(f"d{i}", F.col(name), kinds[name].dataType) for i, name in enumerate(dimensions)]
+    shared = shared_starts(docs, dimensions)
+    keys = [sortable(f"d{i}", F.col(name), shared.get(name)) for i, name in enumerate(dimensions)]
     names = [f"d{i}" for i in range(len(keys))] + ["size"]
     rows = docs.select(F.col(id_col).alias("id"), size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), *keys)
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -142,6 +143,15 @@ def test_hilbert_curve_and_shards(spark, docs, rows):
     assert all(sorted(r["slot"] for r in got if r["shard"] == s) == list(range(n)) for s, n in sizes.items())
 
 
+def test_web_addresses_prune_as_well_as_short_names(spark):
+    rows = [(i, "x" * (i % 7), f"{i * 7919 % 40:02d}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    docs = docs.withColumn("url", F.concat(F.lit("https://www.host-"), "name", F.lit(".example/")))
+    found = [{r.doc_id: (r.shard, r.size, r.text_crc32) for r in hilbert.shard(docs, 16, [column]).collect()} for column in ("name", "url")]
+    assert found[0] == found[1]
+    assert all(found[0][i][1:] == (len(text) + 8, zlib.crc32(text.encode())) for i, text, _ in rows)
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card and account numbers only pass their checksums.
     text = "é mail a.b@c.example.org, 10.0.0.1 300.1.1.1 card 4111 1111 1111 1111 tel +1 (555) 010-9999 IBAN GB82 WEST 1234 5698 7654 32."
