@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions import log1p_or_null, nan_to_null, percent_label, recode, require_columns
@@ -529,3 +529,80 @@ LEAKFREE_PASSENGER_FEATURES_SQL = (
     )
     + ") SELECT base.*, split.is_test FROM base JOIN split USING (passenger_id)"
 )
+
+
+# Columns whose corrections the record history lists.
+HISTORY_COLUMNS = [
+    "voyage_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "parch", "ticket", "fare", "cabin", "embarked",
+]
+
+
+def passenger_record_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each passenger's record with its period and what it changed; saved.
+
+    Rows with one passenger and recording time are copies.  A window holds the versions of
+    one passenger, never more.
+    """
+    out = out or work_path(spark, "passenger_record_history")
+    versions = passengers(spark, root).dropDuplicates(["passenger_id", "recorded_at"])
+    order = Window.partitionBy("passenger_id").orderBy("recorded_at")
+    before = F.lag(F.struct(*HISTORY_COLUMNS)).over(order)
+    changed = [F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in HISTORY_COLUMNS]
+    history = versions.select(
+        "*",
+        before.alias("before"),
+        F.row_number().over(order).alias("version_no"),
+        F.lead("recorded_at").over(order).alias("valid_to"),
+    ).select(
+        "passenger_id", "version_no", F.col("recorded_at").alias("valid_from"), "valid_to", "survived", "age", "fare",
+        F.when(F.col("version_no") == 1, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*changed))).alias("changed"),
+    )
+    history.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+PASSENGER_RECORD_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (passenger_id, recorded_at) * FROM passengers),
+o AS (SELECT *, row_number() OVER w AS version_no, lead(recorded_at) OVER w AS valid_to,
+             {", ".join(f"lag({c}) OVER w AS old_{c}" for c in HISTORY_COLUMNS)}
+      FROM v WINDOW w AS (PARTITION BY passenger_id ORDER BY recorded_at))
+SELECT passenger_id, CAST(version_no AS INTEGER) AS version_no, recorded_at AS valid_from, valid_to, survived, age, fare,
+       CASE WHEN version_no = 1 THEN [] ELSE list_filter(
+           [{", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in HISTORY_COLUMNS)}],
+           lambda x: x IS NOT NULL) END AS changed
+FROM o
+"""
+
+
+def passenger_companion_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How the others on each current passenger's ticket fared, as far as training may know.
+
+    Tickets are counted first and joined back, so a ticket shared by very many passengers is
+    never gathered in one task.  The passenger's own part is taken off afterwards.
+    """
+    cut = passenger_holdout(passengers(spark, root))
+    current = latest_passenger_records(spark, root).select("passenger_id", "ticket", "survived", cut.is_test().alias("is_test"))
+    known = (F.col("survived").isNotNull() & ~F.col("is_test")).cast("bigint")
+    lived = F.when(known == 1, (F.col("survived") == 1).cast("bigint")).otherwise(0)
+    rows = current.select("passenger_id", "ticket", "is_test", known.alias("known"), lived.alias("lived"))
+    totals = rows.groupBy(F.col("ticket").alias("shared")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("known").alias("all_known"), F.sum("lived").alias("all_lived")
+    )
+    joined = rows.join(totals, rows.ticket.eqNullSafe(F.col("shared")))
+    counts = joined.select(
+        "passenger_id", "is_test", (F.col("n") - 1).alias("n_companions"),
+        (F.col("all_known") - F.col("known")).alias("n_known"), (F.col("all_lived") - F.col("lived")).alias("n_survived"),
+    )
+    return counts.withColumn("survived_share", F.try_divide("n_survived", "n_known"))
+
+
+PASSENGER_COMPANION_OUTCOMES_SQL = f"""
+WITH split AS ({PASSENGER_HOLDOUT_SPLIT_SQL}),
+c AS (SELECT passenger_id, ticket, survived, is_test FROM ({LATEST_PASSENGER_RECORDS_SQL}) JOIN split USING (passenger_id))
+SELECT a.passenger_id, a.is_test, count(b.passenger_id) AS n_companions,
+       count(b.survived) FILTER (NOT b.is_test) AS n_known,
+       count(*) FILTER (b.survived = 1 AND NOT b.is_test) AS n_survived,
+       n_survived / nullif(n_known, 0) AS survived_share
+FROM c a LEFT JOIN c b ON a.ticket = b.ticket AND a.passenger_id <> b.passenger_id
+GROUP BY ALL
+"""

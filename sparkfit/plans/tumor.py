@@ -7,12 +7,13 @@ scored on the rest; two-cluster k-means runs over every complete sample.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.operators.cross_validation import cross_validate_penalties
 from sparkfit.operators.metrics import classification_report, confusion_counts, scatter_summary
-from sparkfit.operators.models import LinearModel, kmeans_fit, logistic_regression_fit, logistic_scores
+from sparkfit.operators.models import LinearModel, dot, kmeans_fit, logistic_regression_fit, logistic_scores
 from sparkfit.operators.prepare import feature_table
 from sparkfit.operators.split import holdout_cut
 from sparkfit.plans.common import holdout_sql
@@ -191,3 +192,25 @@ def tumor_cluster_scatter(spark: SparkSession, root: str) -> DataFrame:
         F.element_at("measurements", 2).alias("y"),
     )
     return scatter_summary(pts, "x", "y", by="cluster", bins=SCATTER_BINS)
+
+
+def tumor_principal_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete sample on the two directions that show most of the measurements' variation.
+
+    Measurements are standardised first, so their units don't matter.  Spark sums the
+    centred products; only the 30 by 30 table of correlations reaches the driver.
+    """
+    rows = complete(samples(spark, root))
+    values = [F.col("measurements")[i] for i in range(N_MEASUREMENTS)]
+    sums = rows.agg(*[F.avg(v) for v in values], *[F.stddev_pop(v) for v in values]).first()
+    means, spreads = sums[:N_MEASUREMENTS], sums[N_MEASUREMENTS:]
+    scaled = [(v - m) / s if s else F.lit(0.0) for v, m, s in zip(values, means, spreads)] if means[0] is not None else values
+    standard = rows.select(KEY, LABEL, F.array(*scaled).alias("z"))
+    places = [(i, j) for i in range(N_MEASUREMENTS) for j in range(i, N_MEASUREMENTS)]
+    products = standard.agg(*[F.avg(F.col("z")[i] * F.col("z")[j]) for i, j in places]).first()
+    table = np.zeros((N_MEASUREMENTS, N_MEASUREMENTS))
+    for (i, j), product in zip(places, products):
+        table[i, j] = table[j, i] = product or 0.0
+    axes = np.linalg.eigh(table)[1][:, :-3:-1].T
+    axes = [axis * np.sign(axis[np.argmax(np.abs(axis))]) for axis in axes]
+    return standard.select(KEY, LABEL, dot(F.col("z"), axes[0]).alias("pc1"), dot(F.col("z"), axes[1]).alias("pc2"))

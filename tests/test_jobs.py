@@ -34,6 +34,9 @@ CASES = [
     (passengers.leakfree_passenger_features, passengers.LEAKFREE_PASSENGER_FEATURES_SQL),
     (passengers.passenger_group_features, passengers.PASSENGER_GROUP_FEATURES_SQL),
     (passengers.passenger_arrival_delay, passengers.PASSENGER_ARRIVAL_DELAY_SQL),
+    (passengers.passenger_record_history, passengers.PASSENGER_RECORD_HISTORY_SQL),
+    (passengers.passenger_companion_outcomes, passengers.PASSENGER_COMPANION_OUTCOMES_SQL),
+    (images.photo_dataset_build, images.PHOTO_DATASET_SQL),
     (housing.housing_feature_profile, housing.HOUSING_FEATURE_PROFILE_SQL),
     (images.photo_split_leaks, images.PHOTO_SPLIT_LEAKS_SQL),
     (housing.housing_holdout_split, housing.HOUSING_HOLDOUT_SPLIT_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkfit.operators.cross_validation import cross_validate_penalties
 from sparkfit.operators.metrics import cluster_separation
 from sparkfit.operators.models import KMeansModel, logistic_regression_fit
-from sparkfit.plans import flowers, images, manifests, survival, tumor
+from sparkfit.plans import flowers, housing, images, manifests, survival, tumor
 
 
 def test_penalties_are_scored_like_separate_fits(spark):
@@ -128,3 +128,40 @@ def test_class_balance_shares_sum_to_one(spark, smallest):
     assert {r["label"] for r in rows} == {r["label"] for r in images.image_class_codes(spark, smallest).collect()}
     assert np.isclose(sum(r["share"] for r in rows), 1.0)
     assert sum(r["n_images"] for r in rows) == images.training_images(images.image_files(spark, smallest)).count()
+
+
+def test_neighbourhoods_equal_all_distances(spark, smallest):
+    rows = housing.blocks(spark, smallest).collect()
+    test = {r.block_id for r in housing.housing_holdout_split(spark, smallest).where("is_test").collect()}
+    place = np.radians([(r.latitude, r.longitude) for r in rows])
+    unit = np.c_[np.cos(place[:, 0]) * np.cos(place[:, 1]), np.cos(place[:, 0]) * np.sin(place[:, 1]), np.sin(place[:, 0])]
+    far = 2 * 6371 * np.arcsin(np.linalg.norm(unit[:, None] - unit, axis=2) / 2)
+    expected = []
+    for i, row in enumerate(rows):
+        near = [r for j, r in enumerate(rows) if far[i, j] <= 10 and r.block_id != row.block_id]
+        people, values = [r.population for r in near if r.population is not None], [r.med_house_value for r in near if r.block_id not in test]
+        expected.append((row.block_id, len(near), sum(people) if people else -1, np.mean(values) if values else -1))
+    got = [(r.block_id, r.n_near, -1 if r.near_population is None else r.near_population, -1 if r.near_value is None else r.near_value)
+           for r in housing.housing_neighbourhood_features(spark, smallest).collect()]
+    assert any(e[1] for e in expected) and np.allclose(sorted(got), sorted(expected))
+
+
+def test_principal_components_equal_singular_vectors(spark, smallest):
+    rows = tumor.complete(tumor.samples(spark, smallest)).collect()
+    x = np.array([r.measurements for r in rows])
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    axes = np.linalg.svd(z, full_matrices=False)[2][:2]
+    axes = axes * np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])[:, None]
+    got = [(r.sample_id, r.pc1, r.pc2) for r in tumor.tumor_principal_components(spark, smallest).collect()]
+    assert np.allclose(sorted(got), sorted((r.sample_id, *p) for r, p in zip(rows, (z @ axes.T).tolist())))
+
+
+def test_standard_forms_and_impossible_values(spark):
+    # Made-up rows with every kind of spelling.
+    rows = [(1, 1, 3, " M\u00a0", "s "), (2, 0, 1, "FEMALE", "\u2003Q"), (3, 2, 4, "woman", ""), (4, None, None, None, None)]
+    frame = spark.createDataFrame(rows, "passenger_id long, survived int, pclass int, sex string, embarked string")
+    got = {r[0]: tuple(r)[3:] for r in manifests.standardised(frame).collect()}
+    assert got == {
+        1: ("male", 1, "S", 2, []), 2: ("female", 0, "Q", 1, []),
+        3: (None, None, None, None, ["survived", "pclass", "sex", "embarked"]), 4: (None, None, None, None, []),
+    }
