@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfit.session import ensure_checkpoint_dir
@@ -69,3 +69,21 @@ def rank_within(
         *([F.col(size_name)] if size_name else []),
     )
     return out.drop("_pid", "_mid")
+
+
+def total_below(df: DataFrame, group: str, order: str, amount: str, name: str) -> DataFrame:
+    """Append the sum of ``amount`` over the rows of the same group with a smaller ``order``.
+
+    ``order`` must be unique within a group.  Rows are dealt by ranges, summed inside each
+    range and raised by the totals of the ranges before, so a large group uses many tasks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    def sum_before(column: str, window) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = placed.groupBy(group, "_range").agg(F.sum(amount).alias("_total"))
+    totals = totals.select(group, "_range", sum_before("_total", Window.partitionBy(group).orderBy("_range")).alias("_before"))
+    inside = sum_before(amount, Window.partitionBy(group, "_range").orderBy(order))
+    return placed.withColumn(name, inside).join(totals, [group, "_range"]).withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")

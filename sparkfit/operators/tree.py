@@ -56,13 +56,10 @@ def entropy(n: int, n_pos: int) -> float:
     return out
 
 
-def _entropy_col(n: Column, k: Column) -> Column:
-    """Base-2 entropy of a node with n rows of which k are positive (0·log 0 = 0)."""
-    p = k.cast("double") / n
-    q = F.lit(1.0) - p
-    term_p = F.when(p > 0, -p * F.log2(p)).otherwise(0.0)
-    term_q = F.when(q > 0, -q * F.log2(q)).otherwise(0.0)
-    return F.when(n > 0, term_p + term_q).otherwise(0.0)
+def _entropy_sql(n: str, k: str) -> str:
+    """SQL for the base-2 entropy of n rows, at least one, of which k are positive (0·log 0 = 0)."""
+    p, q = f"({k} / {n})", f"(1 - {k} / {n})"
+    return f"(if({p} > 0, -{p} * log2({p}), 0D) + if({q} > 0, -{q} * log2({q}), 0D))"
 
 
 @dataclass
@@ -167,7 +164,8 @@ def decision_tree_fit(
             ]
             if not active:
                 break
-            splits = _best_splits(rows.where(F.col("node").isin(active)), bins)
+            tasks = sum(tree.nodes[i].n_rows for i in active) // TASK_ROWS + 1
+            splits = _best_splits(rows.where(F.col("node").isin(active)).coalesce(tasks), bins)
             while len(held) > 1:  # this level's rows are in memory now
                 held.pop(0).unpersist()
             frontier = []
@@ -190,15 +188,30 @@ def decision_tree_fit(
             frame.unpersist()
 
 
+# Rows that one task counts.  What fits in a single task needs no shuffle at all.
+TASK_ROWS = 50_000
 # Pieces into which a feature's values are cut for summing.
 VALUE_BINS = 64
 
 
-def _value_bins(rows: DataFrame, n_features: int) -> Column:
-    """Bin borders of every feature, as an array of arrays; equal borders are merged."""
-    shares = [i / VALUE_BINS for i in range(1, VALUE_BINS)]
-    borders = rows.agg(*[F.percentile_approx(F.col("x")[i], shares) for i in range(n_features)]).first()
-    return F.array(*[F.array(*[F.lit(float(v)) for v in sorted(set(b))]) for b in borders])
+def _sql_array(values: Sequence[float | None], kind: str) -> str:
+    return "array(" + ", ".join("NULL" if v is None else repr(v) + "D" * (kind == "double") for v in values) + f")::array<{kind}>"
+
+
+def _value_bins(rows: DataFrame, n_features: int) -> str:
+    """SQL for the bin borders of every feature, an array of arrays; equal borders are merged."""
+    shares = _sql_array([i / VALUE_BINS for i in range(1, VALUE_BINS)], "double")
+    borders = rows.selectExpr(*[f"percentile_approx(x[{i}], {shares}) AS b{i}" for i in range(n_features)]).first()
+    return "array(" + ", ".join(_sql_array([float(v) for v in sorted(set(b))], "double") for b in borders) + ")"
+
+
+def _bin_sql(value: str, borders: str) -> str:
+    """SQL for how many of the sorted borders lie below the value, found by halving steps."""
+    steps = ", ".join(str(1 << i) for i in reversed(range(VALUE_BINS.bit_length())))
+    return (
+        f"aggregate(array({steps}), 0, (place, step) -> "
+        f"if(get({borders}, place + step - 1) < {value}, place + step, place))"
+    )
 
 
 def _moved_down(rows: DataFrame, tree: DecisionTree, depth: int) -> DataFrame:
@@ -208,52 +221,41 @@ def _moved_down(rows: DataFrame, tree: DecisionTree, depth: int) -> DataFrame:
     for node in tree.nodes.values():
         if node.depth == depth and node.feature is not None:
             features[node.node_id - first], thresholds[node.node_id - first] = node.feature, node.threshold
-    place = F.col("node") - first
-    feature = F.get(F.array(*[F.lit(f).cast("int") for f in features]), place)
-    threshold = F.get(F.array(*[F.lit(t).cast("double") for t in thresholds]), place)
-    side = F.when(F.get("x", feature) <= threshold, 1).otherwise(2)
-    return rows.where(feature.isNotNull()).select((F.col("node") * 2 + side).alias("node"), "x", "y")
+    feature = f"get({_sql_array(features, 'int')}, node - {first})"
+    threshold = f"get({_sql_array(thresholds, 'double')}, node - {first})"
+    moved = rows.selectExpr("node", "x", "y", f"{feature} AS f", f"{threshold} AS t").where("f IS NOT NULL")
+    return moved.selectExpr("node * 2 + if(x[f] <= t, 1, 2) AS node", "x", "y")
 
 
-def _best_splits(rows: DataFrame, bins: Column) -> list:
+def _best_splits(rows: DataFrame, bins: str) -> list:
     """The best threshold of every node that has one: node, f, thr, nl, kl."""
-    counts = rows.select("node", "y", F.posexplode("x").alias("f", "v")).groupBy("node", "f", "v").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("k")
-    )
-    counts = counts.withColumn("bin", F.size(F.filter(F.get(bins, F.col("f")), lambda border: border < F.col("v"))))
-    keys = ["node", "f", "bin"]
+    counts = rows.selectExpr("node", "y", "posexplode(x) AS (f, v)").groupBy("node", "f", "v").agg(F.expr("count(1) AS n"), F.expr("sum(y) AS k"))
+    counts = counts.selectExpr("*", f"{_bin_sql('v', f'get({bins}, f)')} AS bin")
     # Totals of the bins below, of the whole node, and the next bin's first value: at most
     # VALUE_BINS rows for each node and feature, so they can be sent to all tasks.
-    below = Window.partitionBy("node", "f").orderBy("bin")
-    before, whole = below.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("node", "f")
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.min("v").alias("v")).select(
-        *keys,
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_below"),
-        F.coalesce(F.sum("k").over(before), F.lit(0)).alias("k_below"),
-        F.sum("n").over(whole).alias("all_n"),
-        F.sum("k").over(whole).alias("all_k"),
-        F.lead("v").over(below).alias("next_bin_v"),
+    totals = counts.groupBy("node", "f", "bin").agg(F.expr("sum(n) AS n"), F.expr("sum(k) AS k"), F.expr("min(v) AS v"))
+    whole = "PARTITION BY node, f"
+    below = f"{whole} ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    totals = totals.selectExpr(
+        "node", "f", "bin",
+        f"coalesce(sum(n) OVER ({below}), 0) AS n_below", f"coalesce(sum(k) OVER ({below}), 0) AS k_below",
+        f"sum(n) OVER ({whole}) AS all_n", f"sum(k) OVER ({whole}) AS all_k",
+        f"lead(v) OVER ({whole} ORDER BY bin) AS next_bin_v",
     )
-    ordered = Window.partitionBy(*keys).orderBy("v")
-    cand = (
-        counts.join(F.broadcast(totals), keys)
-        .withColumn("nl", F.col("n_below") + F.sum("n").over(ordered))
-        .withColumn("kl", F.col("k_below") + F.sum("k").over(ordered))
-        .withColumn("next_v", F.coalesce(F.lead("v").over(ordered), "next_bin_v"))
-        .where(F.col("next_v").isNotNull())
-    )
-    nr, kr = F.col("all_n") - F.col("nl"), F.col("all_k") - F.col("kl")
+    inside = "PARTITION BY node, f, bin ORDER BY v"
+    splits = counts.join(F.broadcast(totals), ["node", "f", "bin"]).selectExpr(
+        "node", "f", "v", "all_n", "all_k",
+        f"n_below + sum(n) OVER ({inside}) AS nl", f"k_below + sum(k) OVER ({inside}) AS kl",
+        f"coalesce(lead(v) OVER ({inside}), next_bin_v) AS next_v",
+    ).where("next_v IS NOT NULL")
+    splits = splits.selectExpr("*", "all_n - nl AS nr", "all_k - kl AS kr")
     gain = (
-        _entropy_col(F.col("all_n"), F.col("all_k"))
-        - F.col("nl") / F.col("all_n") * _entropy_col(F.col("nl"), F.col("kl"))
-        - nr / F.col("all_n") * _entropy_col(nr, kr)
-    )
-    cand = cand.select(
-        "node", "f", ((F.col("v") + F.col("next_v")) / 2).alias("thr"), "nl", "kl", gain.alias("gain")
+        f"{_entropy_sql('all_n', 'all_k')} - nl / all_n * {_entropy_sql('nl', 'kl')}"
+        f" - nr / all_n * {_entropy_sql('nr', 'kr')}"
     )
+    splits = splits.selectExpr("node", "f", "(v + next_v) / 2 AS thr", "nl", "kl", f"{gain} AS gain")
     # Largest gain; on a tie the lower feature index, then the lower threshold.
-    rank = F.struct(F.col("gain"), -F.col("f"), -F.col("thr"))
-    best = cand.groupBy("node").agg(F.max_by(F.struct("f", "thr", "nl", "kl"), rank).alias("b"))
+    best = splits.groupBy("node").agg(F.expr("max_by(struct(f, thr, nl, kl), struct(gain, -f, -thr)) AS b"))
     return best.select("node", "b.*").collect()
 
 

@@ -15,7 +15,7 @@ from sparkfit.operators.metrics import regression_metrics, scatter_summary
 from sparkfit.operators.models import LinearModel, feature_array, linear_regression_fit
 from sparkfit.operators.split import holdout_cut
 from sparkfit.plans.common import holdout_sql
-from sparkfit.session import read_table
+from sparkfit.session import read_table, stored
 
 # The eight block features, in model order, and the target.
 FEATURES = ["med_inc", "house_age", "ave_rooms", "ave_bedrms", "population", "ave_occup", "latitude", "longitude"]
@@ -73,13 +73,13 @@ def _predictions(flagged: DataFrame, model: LinearModel) -> DataFrame:
 
 def housing_value_predictions(spark: SparkSession, root: str) -> DataFrame:
     """block_id, actual and predicted value for every complete test row."""
-    flagged = split_blocks(blocks(spark, root)).persist()
+    flagged = stored(split_blocks(blocks(spark, root)), "housing_blocks")
     return _predictions(flagged, fit_on_training(flagged))
 
 
 def housing_regression_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """n_train, n_test, mean squared error and R² on the test rows."""
-    flagged = _complete(split_blocks(blocks(spark, root))).persist()
+    flagged = stored(_complete(split_blocks(blocks(spark, root))), "housing_blocks")
     model = fit_on_training(flagged)
     n_train = flagged.where(~F.col("is_test")).count()
     scored = _predictions(flagged, model)

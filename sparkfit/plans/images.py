@@ -12,7 +12,7 @@ from sparkfit.operators.images import augment_images, convert_photos_to_png, con
 from sparkfit.operators.prepare import BROADCAST_DICTIONARY_ROWS
 from sparkfit.operators.ranking import rank_within
 from sparkfit.operators.split import class_holdout_split, epoch_batches
-from sparkfit.session import read_table, work_path
+from sparkfit.session import read_table, stored, work_path
 from sparkfit.sources.photos import decode_photos
 from sparkfit.sources.staging import remove_staging, staging_folder
 from sparkfit.sources.images import decode_all, decoded_images, folder_index, path_parts, unreadable_files
@@ -188,7 +188,7 @@ def with_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
 def image_class_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Every training file with its class code and a k-slot one-hot target."""
     files = image_files(spark, root)
-    codes = class_codes(files).persist()
+    codes = stored(class_codes(files), "image_class_codes")
     k = codes.select(F.max("num_classes")).first()[0] or 0
     parts = path_parts()
     train = files.where(parts["split"] == TRAIN).select("path", parts["label"].alias("label"))

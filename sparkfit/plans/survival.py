@@ -11,6 +11,7 @@ from sparkfit.operators.metrics import classification_report
 from sparkfit.operators.tree import DecisionTree, decision_tree_fit, node_rules
 from sparkfit.plans.manifests import manifest_csv_scan
 from sparkfit.plans.passengers import CODED_FEATURES, LABEL, clean_features, passenger_holdout, passengers
+from sparkfit.session import stored
 
 MAX_DEPTH = 8
 MIN_SAMPLES_SPLIT = 5
@@ -27,11 +28,11 @@ def _complete(df: DataFrame) -> DataFrame:
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    """Clean features (statistics over all rows) with the holdout flag, kept in memory."""
+    """Clean features (statistics over all rows) with the holdout flag, saved."""
     raw = passengers(spark, root)
     cut = passenger_holdout(raw)
     feats = clean_features(raw)
-    return feats.withColumn("is_test", cut.is_test()).persist()
+    return stored(feats.withColumn("is_test", cut.is_test()), "survival_features")
 
 
 def fit(flagged: DataFrame) -> DecisionTree:

@@ -17,7 +17,7 @@ from sparkfit.operators.models import LinearModel, dot, kmeans_fit, logistic_reg
 from sparkfit.operators.prepare import feature_table
 from sparkfit.operators.split import holdout_cut
 from sparkfit.plans.common import holdout_sql
-from sparkfit.session import read_table
+from sparkfit.session import read_table, stored
 
 KEY = "sample_id"
 LABEL = "diagnosis"
@@ -69,7 +69,7 @@ TUMOR_HOLDOUT_SPLIT_SQL = holdout_sql("tumor_samples", KEY, HOLDOUT_DEN)
 def _flagged(spark: SparkSession, root: str) -> DataFrame:
     df = samples(spark, root)
     cut = holdout_cut(df, KEY, HOLDOUT_DEN, SEED)
-    return complete(df).withColumn("is_test", cut.is_test()).persist()
+    return stored(complete(df).withColumn("is_test", cut.is_test()), "tumor_samples")
 
 
 def _fit(flagged: DataFrame) -> LinearModel:

@@ -52,6 +52,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows saved as a table in the shared folder and read from there.
+
+    For results that a job reads several times: they are computed once, hold no executor
+    memory and outlive a lost executor.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
