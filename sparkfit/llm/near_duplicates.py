@@ -28,6 +28,8 @@ BANDS, BINS_PER_BAND = 32, 5
 BINS = BANDS * BINS_PER_BAND
 # Rows of ids that one task reads.
 TASK_ROWS = 500_000
+# At most this many groups of equal sets are sent to all tasks: those with the most rows.
+LARGEST_GROUPS = 1000
 # Shingles in one block of the comparison that follows the stars; a set counts as 1,024 or more.
 BLOCK_SHINGLES = 1 << 20
 # Distinct shingles that one block compares at a time.
@@ -223,10 +225,11 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _signatures(rows, width).checkpoint()
     prints = ["size", "print1", "print2"]
-    equal = signed.where("size > 0").groupBy(*prints).agg(F.min("id").alias("twin"))
-    placed = signed.join(equal, prints, "left")
+    equal = signed.where("size > 0").groupBy(*prints).agg(F.min("id").alias("twin"), F.count("*").alias("copies")).checkpoint()
+    # The id is part of the key, so copies of one text don't meet in one task.
+    first = signed.where("size > 0").join(equal.select(*prints, F.col("twin").alias("id")), [*prints, "id"], "left_semi")
 
-    single = placed.where("id = twin").select("id", "size", F.explode("bands").alias("bucket")).distinct()
+    single = first.select("id", "size", F.explode("bands").alias("bucket")).distinct()
     shared = single.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(single.join(shared, "bucket"))
     candidates = rows.join(members.select("id").distinct(), "id", "left_semi")
@@ -246,12 +249,29 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width
     if not more.isEmpty():
         labels = components(links.union(more))
 
-    found = placed.join(labels.select(F.col("id").alias("twin"), "component"), "twin", "left")
+    groups = equal.join(labels.select(F.col("id").alias("twin"), "component"), "twin", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "twin")).where("copies > 1 or component != twin")
+    found = _with_component(signed.select("id", *prints), groups.select(*prints, "copies", "component"), prints)
     return found.select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "twin", "id").alias("component_id")
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
+def _with_component(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with the component of their group of equal sets, null for rows without a group.
+
+    Groups that hold over a thousandth of all rows are fewer than a thousand.  They are sent
+    to all tasks, so that their rows stay where they are; only the others are shuffled.
+    """
+    groups = groups.checkpoint()
+    limit = rows.count() // LARGEST_GROUPS
+    large, small = (groups.where(f"copies {sign} {limit}").drop("copies") for sign in (">", "<="))
+    large = large.withColumnRenamed("component", "of_large")
+    marked = rows.join(F.broadcast(large), keys, "left").withColumn("alone", F.expr("size = 0 or of_large is not null"))
+    settled = marked.where("alone").select("id", *keys, F.col("of_large").alias("component"))
+    return settled.unionByName(marked.where("not alone").select("id", *keys).join(small, keys, "left"))
+
+
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each near-duplicate group, with all its columns.
 

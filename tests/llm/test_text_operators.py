@@ -258,3 +258,16 @@ def test_odd_and_empty_tables(spark, docs, labels):
         assert pii.detect(table).count() == n
         assert substrings.remove_repeats(table).count() == n - (n > 0)
         assert decontaminate.find_passages(table, table.select(F.col("doc_id").alias("item_id"), F.lit(None).cast("string").alias("text"))).count() == 0
+
+
+def test_many_copies_and_blank_texts_keep_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGEST_GROUPS", 4)
+    often = "one text that many documents repeat word for word without any change"
+    texts = [often] * 40 + [""] * 20 + [None] * 5 + ["a rarer text that only two of all documents hold in full"] * 2 + ["some words found once only in here"]
+    rows = [(100 + i, t) for i, t in enumerate(texts)] + [(None, often), (None, None)]
+    got = near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = {i: i if not t else 100 + texts.index(t) for i, t in rows if i is not None}
+    found = [(r.doc_id, r.component_id) for r in got.collect()]
+    assert len(found) == len(rows)
+    assert {i: c for i, c in found if i is not None} == want
+    assert {c for i, c in found if i is None} == {100, None}
