@@ -31,7 +31,6 @@ COMMON_WORDS = 1 << 20  # words with counts sent to every task, 13 bytes each
 WORD_CLASSES, ENDINGS = 192, 63  # words with a class of their own, and classes by ending
 CONTEXT, WIDTH = 6, 16  # words that predict the next one, and the length of a vector
 ROUNDS = 3  # the training texts are split over so many rounds, averaged after each
-STRIDE = 4  # every fourth position of each training text is predicted in training
 NOISE, BATCH, RATE = 64, 1024, 0.1
 CHUNK = 4096  # positions of one matrix product in scoring
 END = b"\n"  # stands for the end of a text, and can't be a word
@@ -276,7 +275,7 @@ def _averaged(texts: DataFrame, shared, weights: Weights) -> Weights:
         for block in blocks(batches, "text"):
             words = tokenize(block.column("text"))
             padded, at = with_starts(vocabulary.look_up(words.hashes)[1][words.codes], words.ends, vocabulary.n_classes)
-            train(own, noise / noise.sum(), padded, at[read % STRIDE :: STRIDE], squares, draw)
+            train(own, noise / noise.sum(), padded, at, squares, draw)
             read += len(at)
         if read:
             flat = own.flat().astype(np.float64)

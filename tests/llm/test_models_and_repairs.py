@@ -228,3 +228,11 @@ def test_nothing_to_whiten(spark):
 def test_characteristic_polynomial(spark):
     matrix = [[4, 1, 0], [1, 3, 1], [0, 1, 2]]
     assert whitening.characteristic_polynomial(spark, matrix) == [-18, 24, -9, 1]
+
+
+def test_language_model_trains_on_every_position(spark):
+    """Words that always follow each other are all foreseen, wherever in the text they stand."""
+    rows = [(i, "one two three four " * 500) for i in range(12)]  # text made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = language_model.score(docs, language_model.fit(docs)).first()
+    assert found.score / found.n_tokens > -0.1
