@@ -22,7 +22,7 @@ from sparkfit.llm.pretokens import WORD_CLASSES, read_tokenizer, special_tokens,
 from sparkfit.llm.text import blocks, id_field, strings
 
 # Bytes of text whose distinct words are encoded together.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 # Documents per Arrow batch sent back to Spark.
 OUTPUT_ROWS = 1000
 
